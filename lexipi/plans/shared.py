@@ -9,6 +9,7 @@ from lexipi.functions.geometry import inside_circle, squared_distance
 from lexipi.operators.points import region_tally, with_halton
 from lexipi.operators.tallies import estimate_from_counts
 from lexipi.operators.text import word_count
+from lexipi.plans.halton_sql import estimate_sql, halton_sql, inside_sql
 from lexipi.tables import read_table
 
 
@@ -62,3 +63,14 @@ SELECT vec_id, (x - 0.0::DOUBLE) * (x - 0.0::DOUBLE) + (y - 0.0::DOUBLE) * (y -
 ) WHERE x IS NOT NULL AND y IS NOT NULL AND NOT isnan(x) AND NOT isnan(y)
   AND (x - 0.0::DOUBLE) * (x - 0.0::DOUBLE) + (y - 0.0::DOUBLE) * (y - 0.0::DOUBLE) <= 0.15::DOUBLE * 0.15::DOUBLE
 """
+
+
+HALTON_POINTS_SQL = f"""
+SELECT event_id, {halton_sql('(event_id + 1)', 2)} AS x, {halton_sql('(event_id + 1)', 3)} AS y FROM events
+"""
+
+EVENTS_HALTON_ESTIMATE_SQL = f"""
+WITH p AS (SELECT {inside_sql(halton_sql('(event_id + 1)', 2), halton_sql('(event_id + 1)', 3))} AS inside FROM events),
+c AS (SELECT count(*) FILTER (WHERE inside)::BIGINT AS n_inside, count(*) FILTER (WHERE NOT inside)::BIGINT AS n_outside FROM p)
+SELECT n_inside, n_outside, {estimate_sql('n_inside', 'n_outside')} AS estimate FROM c
+"""

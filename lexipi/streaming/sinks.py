@@ -1,0 +1,87 @@
+"""An exactly-once micro-batch log on a Hadoop file system.
+
+Every micro-batch goes to ``<path>/batch=<id>/attempt-<uuid>/``. A batch is
+committed once an attempt holds ``_SUCCESS``; a replayed batch that is
+already committed is skipped, and readers take one committed attempt per
+batch, so partial attempts left by a crash are never read and never need
+removing.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+BATCH_COLUMN = "_batch"
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+class BatchLog:
+    """Append-only log of micro-batch outputs, one committed attempt per batch id."""
+
+    def __init__(self, path: str, schema: StructType):
+        self.path = path.rstrip("/")
+        self.schema = schema
+
+    def _batch_folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch={batch_id:012d}"
+
+    def _committed_attempt(self, spark: SparkSession, folder: str) -> str | None:
+        fs, hpath = _fs(spark, folder)
+        if not fs.exists(hpath):
+            return None
+        attempts = sorted(str(s.getPath().toString()) for s in fs.listStatus(hpath) if s.isDirectory())
+        jvm = spark.sparkContext._jvm
+        for attempt in attempts:
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(attempt + "/_SUCCESS")):
+                return attempt
+        return None
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        """foreachBatch callback: write the batch unless it is already committed."""
+        spark = df.sparkSession
+        folder = self._batch_folder(batch_id)
+        if self._committed_attempt(spark, folder) is not None:
+            return
+        out = df.select(*[F.col(f.name) for f in self.schema.fields]).withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long"))
+        out.write.mode("errorifexists").parquet(f"{folder}/attempt-{uuid.uuid4().hex}")
+
+    def committed_paths(self, spark: SparkSession) -> list[str]:
+        fs, hpath = _fs(spark, self.path)
+        if not fs.exists(hpath):
+            return []
+        batches = sorted(str(s.getPath().toString()) for s in fs.listStatus(hpath) if s.isDirectory())
+        paths = []
+        for b in batches:
+            attempt = self._committed_attempt(spark, b)
+            if attempt is not None:
+                paths.append(attempt)
+        return paths
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All committed rows with their ``_batch`` id."""
+        schema = StructType(list(self.schema.fields)).add(BATCH_COLUMN, "long")
+        paths = self.committed_paths(spark)
+        if not paths:
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).parquet(*paths)
+
+    def latest(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
+        """Upsert view: for every key the values of the latest batch that wrote it."""
+        values = [f.name for f in self.schema.fields if f.name not in keys]
+        log = self.read(spark)
+        best = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
+        return log.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+
+    def summed(self, spark: SparkSession, keys: Sequence[str], value: str) -> DataFrame:
+        """Delta view: for every key the sum of ``value`` over all committed batches."""
+        return self.read(spark).groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
