@@ -10,6 +10,7 @@ from lexipi.operators.points import region_tally, with_halton
 from lexipi.operators.tallies import estimate_from_counts
 from lexipi.operators.text import word_count
 from lexipi.plans.halton_sql import estimate_sql, halton_sql, inside_sql
+from lexipi.session import spread
 from lexipi.tables import read_table
 
 
@@ -20,10 +21,7 @@ def documents_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     spread over the session's parallelism before tokenizing. Inputs that
     already arrive in many partitions are left as they are.
     """
-    docs = read_table(spark, tables_dir, "documents").select("text")
-    parallelism = spark.sparkContext.defaultParallelism
-    if docs.rdd.getNumPartitions() < parallelism:
-        docs = docs.repartition(parallelism)
+    docs = spread(read_table(spark, tables_dir, "documents").select("text"))
     return word_count(docs, text="text")
 
 

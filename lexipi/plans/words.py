@@ -23,18 +23,23 @@ from lexipi.operators.text import (
     word_count,
 )
 from lexipi.functions.tokens import token_array
+from lexipi.session import spread
 from lexipi.tables import read_table
 
 DEFAULT_STOP_LIST = "default"
 
 
-def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "text_lines")
+def text_lines(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """The ``text_lines`` table, or only ``columns`` of it spread over all cores."""
+    table = read_table(spark, tables_dir, "text_lines")
+    if not columns:
+        return table
+    return spread(table.select(*columns))
 
 
 def tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(line_id, word) for every token occurrence of every line."""
-    return tokenize(text_lines(spark, tables_dir), text="line", keep=["line_id"])
+    return tokenize(text_lines(spark, tables_dir, "line_id", "line"), text="line", keep=["line_id"])
 
 
 TOKENS_SQL = r"""
@@ -60,7 +65,7 @@ SELECT line_id, word FROM t WHERE word NOT IN (SELECT word FROM stop WHERE word
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(word, cnt) over every row of ``text_lines``, copies included."""
-    return word_count(text_lines(spark, tables_dir), text="line")
+    return word_count(text_lines(spark, tables_dir, "line"), text="line")
 
 
 WORD_COUNT_SQL = r"""
@@ -72,7 +77,7 @@ GROUP BY word
 
 def word_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(file_path, word, cnt) per input file."""
-    return word_count(text_lines(spark, tables_dir), text="line", by=["file_path"]).select("file_path", "word", "cnt")
+    return word_count(text_lines(spark, tables_dir, "file_path", "line"), text="line", by=["file_path"]).select("file_path", "word", "cnt")
 
 
 WORD_COUNT_BY_FILE_SQL = r"""
@@ -84,7 +89,7 @@ GROUP BY file_path, word
 
 def word_count_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(source, word, cnt) per source collection; a null source is its own group."""
-    return word_count(text_lines(spark, tables_dir), text="line", by=["source"]).select("source", "word", "cnt")
+    return word_count(text_lines(spark, tables_dir, "source", "line"), text="line", by=["source"]).select("source", "word", "cnt")
 
 
 WORD_COUNT_BY_SOURCE_SQL = r"""
@@ -159,7 +164,7 @@ def word_counts_without_config_stop_list(
 ) -> DataFrame:
     """Word counts after dropping the words of a stop list's configuration string."""
     stop = stop_words_of_config(read_table(spark, tables_dir, "stop_lists"), list_name)
-    return word_count(text_lines(spark, tables_dir), text="line", stop_words=stop)
+    return word_count(text_lines(spark, tables_dir, "line"), text="line", stop_words=stop)
 
 
 WORD_COUNT_STOPWORDS_SQL = r"""
@@ -243,7 +248,9 @@ FROM s LEFT JOIN agg ON s.source IS NOT DISTINCT FROM agg.source
 
 def corpus_stats_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: rows, blank rows, tokens, distinct words and bytes (line plus newline)."""
-    lines = text_lines(spark, tables_dir).select("file_path", "line", token_array("line").alias("_tokens"))
+    lines = text_lines(spark, tables_dir, "file_path", "line").select(
+        "file_path", "line", token_array("line").alias("_tokens")
+    )
     line_stats = lines.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(F.size("_tokens") == F.lit(0)).cast("long").alias("n_blank"),
@@ -277,7 +284,9 @@ FROM a LEFT JOIN w USING (file_path)
 
 def windowed_word_count(spark: SparkSession, tables_dir: str, window: str = "1 hour") -> DataFrame:
     """(window_start, word, cnt) per one-hour window of the lines' event time."""
-    lines = text_lines(spark, tables_dir).select(F.window("written_ts", window).start.alias("window_start"), "line")
+    lines = text_lines(spark, tables_dir, "written_ts", "line").select(
+        F.window("written_ts", window).start.alias("window_start"), "line"
+    )
     return word_count(lines, text="line", by=["window_start"]).select("window_start", "word", "cnt")
 
 

@@ -109,3 +109,18 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(key)
+
+
+def spread(df, min_partitions: int | None = None):
+    """Spread a DataFrame over the cluster when its scan yields too few tasks.
+
+    A table stored as one large row group is read by a single task; a
+    round-robin repartition lets the following per-row work (tokenizing,
+    Halton digits) use every core. Inputs that already arrive in at least
+    ``min_partitions`` partitions (default: the session's parallelism) are
+    returned unchanged, so large multi-file tables never pay for a shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
