@@ -71,9 +71,12 @@ def windowed_word_counts(
 ) -> DataFrame:
     """Counts per (event-time window, word) over lines read in arrival order.
 
-    Lines whose event time is older than the watermark (the latest event
-    time seen minus ``watermark``) are dropped, and the state of closed
-    windows is evicted, so state stays bounded however long the stream runs.
+    After every micro-batch the watermark becomes the latest event time
+    seen minus ``watermark``. A window closes once its end is at or before
+    the watermark: its state is evicted, so state stays bounded however long
+    the stream runs, and its later lines are dropped. Spark drops late lines
+    using the watermark of the previous micro-batch, so a line can still
+    count in the micro-batch in which its window closes.
     """
     log = BatchLog(output, _WINDOW_COUNTS)
     # Watermarks need TIMESTAMP; with the session in UTC the cast keeps wall-clock values.

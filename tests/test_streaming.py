@@ -89,3 +89,47 @@ def test_tally_stream_counts_lowest_attempt(spark, scratch):
     schema = spark.createDataFrame([], schema_ddl).schema
     got = {r.run_id: (r.n_inside, r.n_outside, r.estimate) for r in jobs.running_tally_estimate(stream(spark, src, schema), out, ckpt).collect()}
     assert got == {1: (8, 3, 32 / 11), 2: (0, 0, None)}
+
+
+def expected_window_counts(slices, delay):
+    """Brute-force hourly counts of a stream read one slice per micro-batch.
+
+    Spark sets the watermark after each micro-batch to the latest event time
+    seen minus ``delay``; it drops a row as late when the row's window ended
+    at or before the watermark in force one micro-batch earlier.
+    """
+    counts, in_force, late_filter, latest = {}, None, None, None
+    for rows in slices:
+        for _, line, ts in rows:
+            start = ts.replace(minute=0, second=0, microsecond=0)
+            if late_filter is not None and start + dt.timedelta(hours=1) <= late_filter:
+                continue
+            for word in line.split():
+                counts[(start, word)] = counts.get((start, word), 0) + 1
+        batch_max = max(ts for _, _, ts in rows)
+        latest = batch_max if latest is None else max(latest, batch_max)
+        late_filter, in_force = in_force, latest - delay
+    return counts
+
+
+def test_windowed_stream_drops_lines_of_closed_windows(spark, scratch):
+    def at(h, m):
+        return dt.datetime(2026, 1, 1) + dt.timedelta(hours=h, minutes=m)
+
+    slices = [
+        [(1, "a b a", at(0, 10)), (2, "b", at(1, 59)), (3, "c", at(3, 20))],
+        # Watermark 02:20 from here on; no watermark filters this micro-batch yet.
+        [(4, "a", at(1, 30)), (5, "a c", at(2, 5)), (6, "d", at(6, 0))],
+        # Rows of windows ended by 02:20 are dropped: 00:00 goes, 04:00 stays.
+        [(7, "b", at(4, 59)), (8, "b b", at(5, 0)), (9, "", at(5, 30)), (10, "e", at(0, 0))],
+        # Watermark 05:00 now filters: the hour 04:00 ends exactly at it and is dropped.
+        [(11, "d", at(6, 40)), (12, "f", at(4, 10)), (13, "g", at(5, 1))],
+    ]
+    src, out, ckpt = (os.path.join(scratch, x) for x in ("src", "out", "ckpt"))
+    for i, rows in enumerate(slices):
+        write_slice(spark, src, i, rows, LINE_SCHEMA)
+    schema = spark.createDataFrame([], LINE_SCHEMA).schema
+    got = {(r.window_start, r.word): r.cnt for r in jobs.windowed_word_counts(stream(spark, src, schema), out, ckpt).collect()}
+    assert got == expected_window_counts(slices, dt.timedelta(hours=1))
+    assert (at(0, 0), "e") not in got and (at(4, 0), "f") not in got
+    assert got[(at(5, 0), "g")] == 1 and got[(at(4, 0), "b")] == 1
