@@ -247,25 +247,33 @@ FROM s LEFT JOIN agg ON s.source IS NOT DISTINCT FROM agg.source
 
 
 def corpus_stats_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per file: rows, blank rows, tokens, distinct words and bytes (line plus newline)."""
+    """Per file: rows, blank rows, tokens, distinct words and bytes (line plus newline).
+
+    One scan and one tokenizing pass. Each line becomes one row per token
+    (or a single row without a word when it has none), and the line's own
+    figures ride on its first row. Aggregating by (file, word) first gives
+    the distinct words and spreads a large file over many tasks; the second
+    aggregate by file then combines those rows before its shuffle.
+    """
     lines = text_lines(spark, tables_dir, "file_path", "line").select(
-        "file_path", "line", token_array("line").alias("_tokens")
+        "file_path", (F.octet_length("line") + F.lit(1)).alias("_bytes"), token_array("line").alias("_tokens")
     )
-    line_stats = lines.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.size("_tokens") == F.lit(0)).cast("long").alias("n_blank"),
-        F.sum(F.size("_tokens")).cast("long").alias("n_tokens"),
-        F.sum(F.octet_length("line") + F.lit(1)).cast("long").alias("n_bytes"),
+    exploded = lines.select(
+        "file_path", "_bytes", F.size("_tokens").alias("_n"), F.posexplode_outer("_tokens").alias("_pos", "word")
     )
-    words = (
-        lines.select("file_path", F.explode("_tokens").alias("word"))
-        .distinct()
-        .groupBy("file_path")
-        .agg(F.count(F.lit(1)).alias("n_words"))
+    first = F.coalesce(F.col("_pos"), F.lit(0)) == F.lit(0)
+    per_word = exploded.groupBy("file_path", "word").agg(
+        F.count("word").alias("_tokens"),
+        F.count_if(first).alias("_rows"),
+        F.count_if(first & (F.col("_n") == F.lit(0))).alias("_blank"),
+        F.sum(F.when(first, F.col("_bytes"))).alias("_bytes"),
     )
-    out = line_stats.join(words, "file_path", "left")
-    return out.select(
-        "file_path", "n_rows", "n_blank", "n_tokens", F.coalesce("n_words", F.lit(0)).cast("long").alias("n_words"), "n_bytes"
+    return per_word.groupBy("file_path").agg(
+        F.sum("_rows").cast("long").alias("n_rows"),
+        F.sum("_blank").cast("long").alias("n_blank"),
+        F.sum("_tokens").cast("long").alias("n_tokens"),
+        F.count("word").cast("long").alias("n_words"),
+        F.sum("_bytes").cast("long").alias("n_bytes"),
     )
 
 
@@ -298,8 +306,13 @@ GROUP BY 1, 2
 
 
 def word_count_once_per_line(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Word counts with re-delivered copies of a line (same line_id) counted once."""
-    lines = text_lines(spark, tables_dir).select("line_id", "line").dropDuplicates(["line_id"])
+    """Word counts with re-delivered copies of a line (same line_id) counted once.
+
+    Copies of a line are equal rows, so a distinct on (line_id, line) keeps
+    one of each; it is a hash aggregate that drops copies in every task
+    before the shuffle, with no sort of the whole table.
+    """
+    lines = text_lines(spark, tables_dir).select("line_id", "line").distinct()
     return word_count(lines, text="line")
 
 
