@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lexipi.session import checkpoint_root
+
 # Positions of rows within one partition use the low 33 bits of
 # monotonically_increasing_id(); the partition number is in the bits above.
 _POSITION_BITS = 33
@@ -71,6 +73,7 @@ def rank_all(
     row per partition, small by construction) is added.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     order = [F.col(count).desc(), F.col(key).asc()]
     ordered = (
