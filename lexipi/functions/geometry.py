@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The reference circle: inscribed in the unit square.
+# The default circle: inscribed in the unit square, so its share of points estimates pi/4.
 DEFAULT_CENTER = (0.5, 0.5)
 DEFAULT_RADIUS = 0.5
 
