@@ -9,17 +9,23 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, **conf: str) -> SparkSession:
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
     """A SparkSession with the settings the jobs of this package assume.
 
     AQE stays on so Spark can coalesce small shuffle partitions and split
     skewed ones at run time; the session time zone is UTC so TIMESTAMP_NTZ
-    columns and day boundaries do not shift with the host.
+    columns and day boundaries do not shift with the host. ``master`` and
+    ``shuffle_partitions`` are set only when given, so on a cluster the
+    submitted configuration decides (size the shuffle partitions so each
+    holds a few hundred MB at the data's scale; AQE coalesces the rest).
     """
+    builder = SparkSession.builder
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = (
-        SparkSession.builder.master(master)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.adaptive.enabled", "true")
+        builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
