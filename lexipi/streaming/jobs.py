@@ -27,6 +27,11 @@ from lexipi.session import ship_package
 from lexipi.streaming.sinks import BatchLog
 
 
+# A job folds its output log into a snapshot once this many new micro-batches
+# have been written since the last one, so reading the log stays bounded.
+COMPACT_AFTER = 64
+
+
 def _run(writer, checkpoint: str) -> None:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -47,6 +52,7 @@ def running_word_counts(lines: DataFrame, output: str, checkpoint: str, text: st
     log = BatchLog(output, _WORD_COUNTS)
     counts = tokenize(lines, text=text, keep=[]).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
     _run(counts.writeStream.outputMode("update").foreachBatch(log.write), checkpoint)
+    log.compact(lines.sparkSession, ["word"], min_batches=COMPACT_AFTER)
     return log.latest(lines.sparkSession, ["word"])
 
 
@@ -86,6 +92,7 @@ def windowed_word_counts(
         F.col("w.start").cast("timestamp_ntz").alias("window_start"), "word", "cnt"
     )
     _run(counts.writeStream.outputMode("update").foreachBatch(log.write), checkpoint)
+    log.compact(lines.sparkSession, ["window_start", "word"], min_batches=COMPACT_AFTER)
     return log.latest(lines.sparkSession, ["window_start", "word"])
 
 
@@ -103,6 +110,7 @@ def running_region_tally(points: DataFrame, output: str, checkpoint: str, by: st
         F.count_if(F.coalesce(~inside, F.lit(False))).cast("long").alias("n_outside"),
     )
     _run(tally.writeStream.outputMode("update").foreachBatch(log.write), checkpoint)
+    log.compact(points.sparkSession, [by], min_batches=COMPACT_AFTER)
     return log.latest(points.sparkSession, [by])
 
 
@@ -128,6 +136,7 @@ def running_tally_estimate(tallies: DataFrame, output: str, checkpoint: str) ->
     )
     records = best.select("run_id", "task_no", "is_inside", F.col("_best.v").alias("n"))
     _run(records.writeStream.outputMode("update").foreachBatch(log.write), checkpoint)
+    log.compact(tallies.sparkSession, ["run_id", "task_no", "is_inside"], min_batches=COMPACT_AFTER)
     current = log.latest(tallies.sparkSession, ["run_id", "task_no", "is_inside"])
     per_run = current.groupBy("run_id").agg(
         F.coalesce(F.sum(F.when(F.col("is_inside"), F.col("n"))), F.lit(0)).cast("long").alias("n_inside"),
@@ -183,6 +192,7 @@ def batch_merge_totals(batches: DataFrame, output: str, checkpoint: str) -> Data
         log.write(df.groupBy("word").agg(F.sum("cnt").cast("long").alias("cnt")), batch_id)
 
     _run(deltas.writeStream.outputMode("append").foreachBatch(write), checkpoint)
+    log.compact(batches.sparkSession, ["word"], summed="cnt", min_batches=COMPACT_AFTER)
     return log.summed(batches.sparkSession, ["word"], "cnt")
 
 
@@ -213,8 +223,5 @@ def range_estimates(ranges: DataFrame, output: str, quarantine: str, checkpoint:
 
     _run(ranges.writeStream.foreachBatch(write), checkpoint)
     spark: SparkSession = ranges.sparkSession
-    log = tallies_log.read(spark)
-    totals = log.groupBy("job_id").agg(
-        F.sum("n_inside").cast("long").alias("n_inside"), F.sum("n_outside").cast("long").alias("n_outside")
-    )
-    return estimate_from_counts(totals)
+    tallies_log.compact(spark, ["job_id"], summed=["n_inside", "n_outside"], min_batches=COMPACT_AFTER)
+    return estimate_from_counts(tallies_log.summed(spark, ["job_id"], ["n_inside", "n_outside"]))

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "_batch"
+BATCH_PREFIX = "batch="
+SNAPSHOT_PREFIX = "snapshot="
 
 
 def _fs(spark: SparkSession, path: str):
@@ -26,14 +28,21 @@ def _fs(spark: SparkSession, path: str):
 
 
 class BatchLog:
-    """Append-only log of micro-batch outputs, one committed attempt per batch id."""
+    """Append-only log of micro-batch outputs, one committed attempt per batch id.
+
+    ``compact`` folds every committed batch into a snapshot at
+    ``<path>/snapshot=<last batch id>/``; readers then take the newest
+    committed snapshot and only the batches after it, so reading stays
+    bounded however long the stream runs. Batch folders are kept, so a
+    replayed batch is still recognised as committed.
+    """
 
     def __init__(self, path: str, schema: StructType):
         self.path = path.rstrip("/")
         self.schema = schema
 
     def _batch_folder(self, batch_id: int) -> str:
-        return f"{self.path}/batch={batch_id:012d}"
+        return f"{self.path}/{BATCH_PREFIX}{batch_id:012d}"
 
     def _committed_attempt(self, spark: SparkSession, folder: str) -> str | None:
         fs, hpath = _fs(spark, folder)
@@ -46,6 +55,20 @@ class BatchLog:
                 return attempt
         return None
 
+    def _committed(self, spark: SparkSession, prefix: str) -> list[tuple[int, str]]:
+        """(id, committed attempt) of every folder named ``<prefix><id>``, by id."""
+        fs, hpath = _fs(spark, self.path)
+        if not fs.exists(hpath):
+            return []
+        out = []
+        for status in fs.listStatus(hpath):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith(prefix):
+                attempt = self._committed_attempt(spark, str(status.getPath().toString()))
+                if attempt is not None:
+                    out.append((int(name[len(prefix):]), attempt))
+        return sorted(out)
+
     def write(self, df: DataFrame, batch_id: int) -> None:
         """foreachBatch callback: write the batch unless it is already committed."""
         spark = df.sparkSession
@@ -56,21 +79,23 @@ class BatchLog:
         out.write.mode("errorifexists").parquet(f"{folder}/attempt-{uuid.uuid4().hex}")
 
     def committed_paths(self, spark: SparkSession) -> list[str]:
-        fs, hpath = _fs(spark, self.path)
-        if not fs.exists(hpath):
-            return []
-        batches = sorted(str(s.getPath().toString()) for s in fs.listStatus(hpath) if s.isDirectory())
-        paths = []
-        for b in batches:
-            attempt = self._committed_attempt(spark, b)
-            if attempt is not None:
-                paths.append(attempt)
-        return paths
+        """Committed attempts of every batch, snapshots aside."""
+        return [path for _, path in self._committed(spark, BATCH_PREFIX)]
+
+    def _current_paths(self, spark: SparkSession) -> tuple[int, list[str]]:
+        """(last batch folded into the newest snapshot or -1, folders a reader needs)."""
+        snapshots = self._committed(spark, SNAPSHOT_PREFIX)
+        upto, paths = -1, []
+        if snapshots:
+            upto, snapshot = snapshots[-1]
+            paths.append(snapshot)
+        paths += [path for batch, path in self._committed(spark, BATCH_PREFIX) if batch > upto]
+        return upto, paths
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All committed rows with their ``_batch`` id."""
+        """All current rows with their ``_batch`` id (snapshot rows carry the last batch folded in)."""
         schema = StructType(list(self.schema.fields)).add(BATCH_COLUMN, "long")
-        paths = self.committed_paths(spark)
+        _, paths = self._current_paths(spark)
         if not paths:
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).parquet(*paths)
@@ -82,6 +107,31 @@ class BatchLog:
         best = F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v")
         return log.groupBy(*keys).agg(best).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
-    def summed(self, spark: SparkSession, keys: Sequence[str], value: str) -> DataFrame:
-        """Delta view: for every key the sum of ``value`` over all committed batches."""
-        return self.read(spark).groupBy(*keys).agg(F.sum(value).cast("long").alias(value))
+    def summed(self, spark: SparkSession, keys: Sequence[str], value: str | Sequence[str]) -> DataFrame:
+        """Delta view: for every key the sum of ``value`` (one or more columns) over all batches."""
+        values = [value] if isinstance(value, str) else list(value)
+        return self.read(spark).groupBy(*keys).agg(*[F.sum(v).cast("long").alias(v) for v in values])
+
+    def compact(
+        self,
+        spark: SparkSession,
+        keys: Sequence[str],
+        summed: str | Sequence[str] | None = None,
+        min_batches: int = 1,
+    ) -> bool:
+        """Fold the current rows into a new snapshot once ``min_batches`` batches follow the last one.
+
+        The snapshot holds the view the log is read with: the latest values
+        per key, or with ``summed`` the sums of those columns per key. Call
+        it when no stream is writing to the log. Returns whether a snapshot
+        was written.
+        """
+        upto, _ = self._current_paths(spark)
+        newer = [batch for batch, _ in self._committed(spark, BATCH_PREFIX) if batch > upto]
+        if len(newer) < min_batches:
+            return False
+        last = max(newer)
+        view = self.latest(spark, keys) if summed is None else self.summed(spark, keys, summed)
+        rows = view.select(*[F.col(f.name) for f in self.schema.fields]).withColumn(BATCH_COLUMN, F.lit(last).cast("long"))
+        rows.write.mode("errorifexists").parquet(f"{self.path}/{SNAPSHOT_PREFIX}{last:012d}/attempt-{uuid.uuid4().hex}")
+        return True

@@ -133,3 +133,27 @@ def test_windowed_stream_drops_lines_of_closed_windows(spark, scratch):
     assert got == expected_window_counts(slices, dt.timedelta(hours=1))
     assert (at(0, 0), "e") not in got and (at(4, 0), "f") not in got
     assert got[(at(5, 0), "g")] == 1 and got[(at(4, 0), "b")] == 1
+
+
+def test_compacted_log_reads_the_same_and_still_skips_replays(spark, scratch):
+    schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
+    latest_log = BatchLog(os.path.join(scratch, "latest"), schema)
+    summed_log = BatchLog(os.path.join(scratch, "summed"), schema)
+    batches = [[("a", 1), ("b", 2)], [("a", 5)], [("c", 7), ("b", 1)]]
+    for i, rows in enumerate(batches):
+        for log in (latest_log, summed_log):
+            log.write(spark.createDataFrame(rows, "k string, v long"), i)
+    before = (dict(latest_log.latest(spark, ["k"]).collect()), dict(summed_log.summed(spark, ["k"], "v").collect()))
+    assert not latest_log.compact(spark, ["k"], min_batches=4)
+    assert latest_log.compact(spark, ["k"]) and summed_log.compact(spark, ["k"], summed="v")
+    assert not latest_log.compact(spark, ["k"])
+    after = (dict(latest_log.latest(spark, ["k"]).collect()), dict(summed_log.summed(spark, ["k"], "v").collect()))
+    assert after == before == ({"a": 5, "b": 1, "c": 7}, {"a": 6, "b": 3, "c": 7})
+    # A replayed batch that was folded into the snapshot is still skipped; a new one counts.
+    for log in (latest_log, summed_log):
+        log.write(spark.createDataFrame([("a", 100)], "k string, v long"), 1)
+        log.write(spark.createDataFrame([("a", 2)], "k string, v long"), 3)
+    assert dict(latest_log.latest(spark, ["k"]).collect()) == {"a": 2, "b": 1, "c": 7}
+    assert dict(summed_log.summed(spark, ["k"], "v").collect()) == {"a": 8, "b": 3, "c": 7}
+    # Readers see the snapshot (rows marked with the last batch folded in, 2) and batch 3 only.
+    assert {r[0] for r in summed_log.read(spark).select("_batch").distinct().collect()} == {2, 3}
