@@ -9,12 +9,8 @@ left off.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from lexipi.functions.geometry import inside_circle
@@ -23,10 +19,8 @@ from lexipi.operators.ranking import most_frequent
 from lexipi.operators.tallies import estimate_from_counts
 from lexipi.operators.text import tokenize
 from lexipi.plans.sampling import per_range_tallies
-from lexipi.session import ship_package
 from lexipi.streaming.sinks import BatchLog
 
-
 # A job folds its output log into a snapshot once this many new micro-batches
 # have been written since the last one, so reading the log stays bounded.
 COMPACT_AFTER = 64
@@ -145,55 +139,35 @@ def running_tally_estimate(tallies: DataFrame, output: str, checkpoint: str) ->
     return estimate_from_counts(per_run)
 
 
-_WORD_DELTAS = StructType([StructField("word", StringType()), StructField("cnt", LongType())])
-_COUNTED_STATE = StructType([StructField("ts", LongType()), StructField("cnt", LongType())])
-
-
-def _count_batch_once(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the counted value of one (batch_id, word): earliest delivery, largest cnt there.
-
-    Emits the change of that value (a delta for the word's total) whenever
-    an earlier delivery, or a larger cnt of the same delivery, shows up.
-    """
-    best_ts, best_cnt = None, None
-    for frame in frames:
-        if frame.empty:
-            continue
-        ts = int(frame["ts"].min())
-        cnt = int(frame.loc[frame["ts"] == ts, "cnt"].max())
-        if best_ts is None or ts < best_ts or (ts == best_ts and cnt > best_cnt):
-            best_ts, best_cnt = ts, cnt
-    if best_ts is None:
-        return
-    old_ts, old_cnt = state.get if state.exists else (None, 0)
-    if old_ts is not None and (old_ts < best_ts or (old_ts == best_ts and old_cnt >= best_cnt)):
-        return
-    state.update((best_ts, best_cnt))
-    yield pd.DataFrame({"word": [key[1]], "cnt": [best_cnt - old_cnt]})
+_COUNTED_BATCH_WORDS = StructType(
+    [StructField("batch_id", LongType()), StructField("word", StringType()), StructField("cnt", LongType())]
+)
 
 
 def batch_merge_totals(batches: DataFrame, output: str, checkpoint: str) -> DataFrame:
     """Word totals over a stream of delivered batches, each batch counting once.
 
-    A custom stateful operator per (batch_id, word) turns redeliveries and
-    copies into zero change and an earlier delivery into a correction; each
-    micro-batch adds its per-word changes to the totals log keyed by word.
+    A streaming aggregate keeps, per (batch_id, word), the count of the
+    earliest delivery (the largest cnt among that delivery's rows, should
+    it hold copies). Redeliveries leave it unchanged and an earlier delivery
+    replaces it. Spark combines rows of a key in every task before the
+    shuffle, so a batch or word that makes up much of the stream never
+    arrives whole in one task. Each micro-batch upserts its changed
+    (batch_id, word) values into the log; the totals add the current value
+    of every (batch_id, word) per word.
     """
-    ship_package(batches.sparkSession)
-    log = BatchLog(output, _WORD_DELTAS)
-    keyed = batches.select(
-        "batch_id", "word", F.unix_micros(F.col("delivered_ts").cast("timestamp")).alias("ts"), F.col("cnt").cast("long")
-    )
-    deltas = keyed.groupBy("batch_id", "word").applyInPandasWithState(
-        _count_batch_once, _WORD_DELTAS, _COUNTED_STATE, "append", "NoTimeout"
+    spark: SparkSession = batches.sparkSession
+    log = BatchLog(output, _COUNTED_BATCH_WORDS)
+    earliest = F.min(
+        F.struct(F.col("delivered_ts").alias("ts"), F.negative(F.col("cnt").cast("long")).alias("neg"))
+    ).alias("_best")
+    counted = batches.groupBy("batch_id", "word").agg(earliest).select(
+        "batch_id", "word", F.negative(F.col("_best.neg")).alias("cnt")
     )
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        log.write(df.groupBy("word").agg(F.sum("cnt").cast("long").alias("cnt")), batch_id)
-
-    _run(deltas.writeStream.outputMode("append").foreachBatch(write), checkpoint)
-    log.compact(batches.sparkSession, ["word"], summed="cnt", min_batches=COMPACT_AFTER)
-    return log.summed(batches.sparkSession, ["word"], "cnt")
+    _run(counted.writeStream.outputMode("update").foreachBatch(log.write), checkpoint)
+    log.compact(spark, ["batch_id", "word"], min_batches=COMPACT_AFTER)
+    current = log.latest(spark, ["batch_id", "word"])
+    return current.groupBy("word").agg(F.sum("cnt").cast("long").alias("cnt"))
 
 
 _JOB_TALLY = StructType(
