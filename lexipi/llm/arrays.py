@@ -81,12 +81,16 @@ class Words:
     first: np.ndarray  # index of each text's first word, and the number of words
 
 
-def words(data: np.ndarray, bounds: np.ndarray, lower: bool = False) -> Words:
-    """Find and hash the words of a block; ``lower`` makes A-Z equal a-z.
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
+    """64-bit hashes of byte ranges: polynomials in the bytes, taken from one running sum over the block."""
+    sums = np.zeros(len(data) + 1, np.uint64)
+    codes = _LOWER_CODES if lower else _CODES
+    np.cumsum(codes[data] * _power_table(_BASE, len(data)), out=sums[1:])
+    return mix((sums[end] - sums[start]) * _power_table(_BASE_INVERSE, len(data) + 1)[start])
 
-    A word's hash is a polynomial in its bytes modulo 2**64, taken from one
-    running sum over the block, so the cost does not depend on the words.
-    """
+
+def words(data: np.ndarray, bounds: np.ndarray, lower: bool = False) -> Words:
+    """Find and hash the words of a block; ``lower`` makes A-Z equal a-z."""
     inside = np.zeros(len(data) + 2, bool)
     inside[1:-1] = ~_SEPARATOR[data]
     change = inside[1:] != inside[:-1]
@@ -98,10 +102,7 @@ def words(data: np.ndarray, bounds: np.ndarray, lower: bool = False) -> Words:
     if len(seams):
         edges = np.sort(np.concatenate([edges, seams, seams]))
     start, end = edges[::2], edges[1::2]
-    sums = np.zeros(len(data) + 1, np.uint64)
-    codes = _LOWER_CODES if lower else _CODES
-    np.cumsum(codes[data] * _power_table(_BASE, len(data)), out=sums[1:])
-    hashed = mix((sums[end] - sums[start]) * _power_table(_BASE_INVERSE, len(data) + 1)[start])
+    hashed = span_hashes(data, start, end, lower)
     first = np.searchsorted(start, bounds)
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(first))
     return Words(start, end, text, hashed, first)

@@ -208,8 +208,9 @@ def train_language_model(
 _SCALE = 10.0
 
 
-def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Add ``lang_pred`` and ``score`` to the ``keep`` columns of every row.
+def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text", keep: tuple[str, ...] = ("doc_id",),
+                      names: tuple[str, str] = ("lang_pred", "score")) -> DataFrame:
+    """Add the predicted language and its probability, called ``names``, to the ``keep`` columns of every row.
 
     A text that is null or has no letter gets ``und`` and 0.
     """
@@ -219,15 +220,15 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, shares = shared.value.predict(batch.column(0))
+            found, shares = shared.value.predict(batch.column(0))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], pa.array(names, pa.string()), pa.array(shares, pa.float64())],
-                names=[*keep, "lang_pred", "score"],
+                [*batch.columns[1:], pa.array(found, pa.string()), pa.array(shares, pa.float64())],
+                names=[*keep, *names],
             )
 
     source = docs.select(F.col(text_col).cast("string").alias("_text"), *keep)
     kinds = "".join(f"`{c}` {source.schema[i + 1].dataType.simpleString()}, " for i, c in enumerate(keep))
-    return source.mapInArrow(run, kinds + "lang_pred string, score double")
+    return source.mapInArrow(run, kinds + f"`{names[0]}` string, `{names[1]}` double")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
