@@ -88,7 +88,7 @@ def local_path(path: str) -> str:
     return os.path.abspath(path)
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -102,7 +102,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    key = id(sc._jsc)
+    key = f"{sc.applicationId} {sc.startTime}"
     if key in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
