@@ -27,6 +27,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -192,6 +193,56 @@ def _link(sets: list[np.ndarray], side: np.ndarray, share: Fraction) -> np.ndarr
     return out
 
 
+def _prefix_ties(docs: DataFrame, n: int, share: Fraction, table: Broadcast) -> DataFrame:
+    """Pairs (a, b) that tie all sets sharing a prefix n-gram together, by the first half of their keys.
+
+    Sets are combined batch by batch before the shuffle: only the first set
+    with an n-gram is posted under it, and the others are tied to that one. So
+    neither copies nor an n-gram of very many documents fill one task. Two
+    sets whose short keys agree are merely compared, not joined.
+    """
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequency = table.value
+        for batch in batches:
+            firsts: dict[int, np.ndarray] = {}
+            for grams in _ngram_sets(batch.column(0), n):
+                if not len(grams):
+                    continue
+                node = int.from_bytes(_set_key(grams)[:8], "little", signed=True)
+                if node not in firsts:
+                    order = np.lexsort((grams, frequency[(grams & np.uint64(len(frequency) - 1)).astype(np.int64)]))
+                    firsts[node] = grams[order[: len(grams) - _required(len(grams), share) + 1]]
+            if not firsts:
+                continue
+            nodes = np.repeat(np.array(list(firsts), np.int64), [len(f) for f in firsts.values()])
+            grams, first, back = np.unique(np.concatenate(list(firsts.values())), return_index=True, return_inverse=True)
+            low = nodes[first][back]
+            late = nodes != low
+            # A tie travels as two sets under an n-gram of their own.
+            own = mix(grams[back][late] ^ mix(nodes[late].view(np.uint64)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate([grams, own, own]).view(np.int64)), pa.array(np.concatenate([nodes[first], nodes[late], low[late]]))],
+                names=["gram", "node"],
+            )
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_gram, last_low = None, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            grams, nodes = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            begins = np.concatenate([[True], grams[1:] != grams[:-1]])
+            low = nodes[np.maximum.accumulate(np.where(begins, np.arange(len(grams)), 0))]
+            if grams[0] == last_gram:
+                low = np.where(grams == last_gram, last_low, low)
+            last_gram, last_low = grams[-1], low[-1]
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[nodes != low]), pa.array(low[nodes != low])], names=["a", "b"])
+
+    posted = docs.select("_text").mapInArrow(post, "gram long, node long")
+    return posted.repartition("gram").sortWithinPartitions("gram", "node").mapInArrow(tie, "a long, b long")
+
+
 def near_duplicate_components(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -218,42 +269,30 @@ def near_duplicate_components(
     share = Fraction(str(share))
     docs = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string").alias("_text"))
     id_type = docs.schema["_id"].dataType.simpleString()
-    table = spark.sparkContext.broadcast(_document_frequencies(docs, n, cells))
-
-    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequency = table.value
+    def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, sizes, firsts = [], [], []
-            for grams in _ngram_sets(batch.column(1), n):
-                keys.append(_set_key(grams) if len(grams) else None)
-                sizes.append(len(grams))
-                take = len(grams) - _required(len(grams), share) + 1 if len(grams) else 0
-                order = np.lexsort((grams, frequency[(grams & np.uint64(len(frequency) - 1)).astype(np.int64)]))
-                firsts.append(grams[order[:take]].astype(np.int64))
-            offsets = np.concatenate([[0], np.cumsum([len(f) for f in firsts])]).astype(np.int32)
-            values = np.concatenate(firsts) if firsts else np.zeros(0, np.int64)
+            sets = [(_set_key(g) if len(g) else None, len(g)) for g in _ngram_sets(batch.column(1), n)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(keys, pa.binary()), pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(offsets, values)],
-                names=["_id", "key", "n_shingles", "prefix"],
+                [batch.column(0), pa.array([k for k, _ in sets], pa.binary()), pa.array([c for _, c in sets], pa.int64())],
+                names=["_id", "key", "n_shingles"],
             )
 
     folder = new_work_folder(spark, "ngram-join")
-    docs.mapInArrow(prefixes, f"_id {id_type}, key binary, n_shingles long, prefix array<bigint>").write.parquet(f"{folder}/documents")
+    docs.mapInArrow(identify, f"_id {id_type}, key binary, n_shingles long").write.parquet(f"{folder}/documents")
     members = spark.read.parquet(f"{folder}/documents")
-
     # One class for each distinct set; its first document stands for it.
-    classes = members.where("key IS NOT NULL").groupBy("key").agg(
-        F.min("_id").alias("_id"), F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix")
-    )
-    classes.write.parquet(f"{folder}/classes")
-    classes = spark.read.parquet(f"{folder}/classes")
-
-    # Classes that share a prefix n-gram, each tied to the smallest that has it.
-    posted = classes.select("key", F.explode("prefix").alias("gram"))
-    shared = posted.groupBy("gram").agg(F.min("key").alias("low"), F.max("key").alias("high")).where("low != high")
-    ties = posted.join(shared, "gram").where("key != low").select(F.col("key").alias("a"), F.col("low").alias("b")).distinct()
-    groups = connected_components(ties).select(F.col("node").alias("key"), F.col("component").alias("group"))
-    grouped = classes.select("key", "_id", "n_shingles").join(groups, "key").checkpoint()
+    classes = members.where("key IS NOT NULL").groupBy("key").agg(F.min("_id").alias("_id"), F.first("n_shingles").alias("n_shingles"))
+
+    ties = _prefix_ties(docs, n, share, spark.sparkContext.broadcast(_document_frequencies(docs, n, cells)))
+    groups = connected_components(ties)
+
+    def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes = pa.array([int.from_bytes(k[:8], "little", signed=True) for k in batch.column(0).to_pylist()], pa.int64())
+            yield pa.RecordBatch.from_arrays([*batch.columns, nodes], names=["key", "_id", "n_shingles", "node"])
+
+    named_classes = classes.mapInArrow(short, f"key binary, _id {id_type}, n_shingles long, node long")
+    grouped = named_classes.join(groups, "node").select("key", "_id", "n_shingles", F.col("component").alias("group")).checkpoint()
     cuts = grouped.groupBy("group").agg(F.ceil(F.sum("n_shingles") / F.lit(block_ngrams)).cast("int").alias("cuts"))
     grouped = grouped.join(cuts, "group").withColumn("cut", F.pmod(F.xxhash64("key"), F.col("cuts")).cast("int"))
 
@@ -273,7 +312,7 @@ def near_duplicate_components(
     sets = (
         docs.join(grouped, "_id")
         .select("_text", "key", "group", "cut", "cuts")
-        .mapInArrow(gather, "key binary, group binary, cut int, cuts int, grams binary")
+        .mapInArrow(gather, "key binary, group long, cut int, cuts int, grams binary")
     )
     other = F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))
     spread = sets.withColumn("other", other).select(
