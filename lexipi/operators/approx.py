@@ -2,77 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexipi.session import ship_package
-
 
 def approx_distinct(df: DataFrame, col: str = "word", rsd: float = 0.005, out: str = "n_words_est") -> DataFrame:
     """HyperLogLog++ estimate of the number of distinct values (relative std. error ``rsd``)."""
     return df.agg(F.approx_count_distinct(col, rsd=rsd).cast("long").alias(out))
 
 
-def _lossy_count(error: float, col: str):
-    width = max(1, int(round(1.0 / error)))
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Lossy counting (Manku and Motwani, 2002): every ``width`` items an
-        # entry whose count plus allowed error no longer exceeds the bucket
-        # number is dropped, so at most ~width*log(n/width) entries are kept
-        # and each kept count is at most error*n below the truth.
-        table: dict[str, list[int]] = {}
-        seen = 0
-        for batch in batches:
-            words = batch[col]
-            start = 0
-            while start < len(words):
-                room = width - (seen % width)
-                chunk = words.iloc[start : start + room]
-                start += len(chunk)
-                bucket = seen // width + 1
-                for word, c in chunk.value_counts(sort=False).items():
-                    entry = table.get(word)
-                    if entry is None:
-                        table[word] = [int(c), bucket - 1]
-                    else:
-                        entry[0] += int(c)
-                seen += len(chunk)
-                if seen % width == 0:
-                    bucket = seen // width
-                    table = {w: e for w, e in table.items() if e[0] + e[1] > bucket}
-        kept = list(table.items())
-        yield pd.DataFrame(
-            {
-                "word": [w for w, _ in kept] + [None],
-                "cnt": [e[0] for _, e in kept] + [0],
-                "n": [0] * len(kept) + [seen],
-            }
-        )
-
-    return summarize
-
-
 def approx_frequent(
     tokens: DataFrame, support: float = 0.001, error: float = 0.0001, col: str = "word"
 ) -> DataFrame:
     """Words whose count may reach ``support`` of all tokens, with estimated counts.
 
-    Each task keeps a lossy-counting summary of its tokens; summaries are
-    merged by word. Estimates are never above the true count and at most
-    ``error * total`` below it, so every word with count >= support*total is
-    listed, none below (support - error)*total, and each estimate is within
-    error*total. Only the summaries are shuffled.
+    A frequent-items sketch keeps a bounded number of words per task; only
+    the sketches are shuffled. Estimates are never below the true count and
+    at most ``error * total`` above it, so every word with count >=
+    support * total is listed and none below (support - error) * total.
     """
-    ship_package(tokens.sparkSession)
-    summaries = tokens.select(F.col(col).alias("word")).mapInPandas(
-        _lossy_count(error, "word"), "word string, cnt long, n long"
+    # The sketch's error is 3.5 over the size of its table, a power of two.
+    tracked = 1 << math.ceil(math.log2(3.5 / error))
+    most = math.ceil(1 / (support - error)) + 1
+    found = tokens.select(F.col(col).alias("word")).agg(
+        F.expr(f"approx_top_k(word, {most}, {tracked})").alias("top"), F.count("word").alias("total")
+    )
+    return (
+        found.select("total", F.explode("top").alias("word"))
+        .where(F.col("word.count") >= support * F.col("total"))
+        .select("word.item", F.col("word.count").cast("long").alias("est_cnt"))
+        .withColumnRenamed("item", "word")
     )
-    merged = summaries.groupBy("word").agg(F.sum("cnt").alias("est_cnt"), F.sum("n").alias("n"))
-    total = merged.where(F.col("word").isNull()).select(F.sum("n")).scalar()
-    return merged.where(
-        F.col("word").isNotNull() & (F.col("est_cnt") >= F.lit(support - error) * total)
-    ).select("word", F.col("est_cnt").cast("long").alias("est_cnt"))

@@ -4,15 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexipi.functions.tokens import parse_stop_config, split_stop_config, token_array
 
-# Stop lists up to this many distinct words are broadcast to every task;
-# longer lists are joined through a shuffle instead.
-BROADCAST_STOP_WORDS_LIMIT = 2_000_000
-
 StopWords = str | Sequence[str | None] | DataFrame | None
 
 
@@ -55,16 +51,12 @@ def drop_stopwords(df: DataFrame, stop_words: StopWords, word: str = "word") ->
 
     ``stop_words`` may be a configuration string (split at commas and the
     token separators), a list (nulls and empty strings ignored) or a
-    DataFrame with a ``word`` column. A DataFrame is counted first and
-    broadcast only when it holds at most ``BROADCAST_STOP_WORDS_LIMIT``
-    words; otherwise a shuffled anti join is used.
+    DataFrame with a ``word`` column, which is anti-joined.
     """
     if stop_words is None:
         return df
     if isinstance(stop_words, DataFrame):
-        stop = stop_words.select(F.col("word").alias(word)).where(F.col(word).isNotNull()).distinct()
-        if stop.count() <= BROADCAST_STOP_WORDS_LIMIT:
-            stop = F.broadcast(stop)
+        stop = stop_words.select(F.col("word").alias(word))
         return df.join(stop, on=word, how="left_anti").select(*df.columns)
     words = _literal_stop_list(stop_words)
     if not words:
@@ -72,14 +64,6 @@ def drop_stopwords(df: DataFrame, stop_words: StopWords, word: str = "word") ->
     return df.where(~F.col(word).isin(words))
 
 
-def is_stop_word(word: Column, stop_words: Sequence[str]) -> Column:
-    """Boolean column: ``word`` is one of the given literal stop words."""
-    words = _literal_stop_list(stop_words)
-    if not words:
-        return F.lit(False)
-    return word.isin(words)
-
-
 def count_words(tokens: DataFrame, word: str = "word", by: Sequence[str] = (), count: str = "cnt") -> DataFrame:
     """Occurrences per (by..., word) of a token table, as BIGINT."""
     return tokens.groupBy(*by, word).agg(F.count(F.lit(1)).alias(count))
@@ -96,11 +80,14 @@ def word_count(
     """Tokenize ``text`` and count each distinct word, optionally per ``by`` group.
 
     The aggregate is partial then final, so a frequent word is combined in
-    every task before the shuffle and never gathers in one place.
+    every task before the shuffle and never gathers in one place. A stop list
+    given as a DataFrame is taken from the counts, so each of its words is
+    joined once and not once per occurrence.
     """
     tokens = tokenize(df, text=text, word=word, keep=list(by))
-    tokens = drop_stopwords(tokens, stop_words, word=word)
-    return count_words(tokens, word=word, by=by, count=count)
+    if isinstance(stop_words, DataFrame):
+        return drop_stopwords(count_words(tokens, word=word, by=by, count=count), stop_words, word=word)
+    return count_words(drop_stopwords(tokens, stop_words, word=word), word=word, by=by, count=count)
 
 
 def sum_by_key(df: DataFrame, keys: Sequence[str], value: str = "cnt", out: str | None = None) -> DataFrame:
@@ -109,14 +96,12 @@ def sum_by_key(df: DataFrame, keys: Sequence[str], value: str = "cnt", out: str
 
 
 def with_stop_flag(df: DataFrame, stop_words: DataFrame, word: str = "word", flag: str = "is_stop") -> DataFrame:
-    """Add a boolean ``flag``: the row's word is in ``stop_words`` (size-checked broadcast)."""
+    """Add a boolean ``flag``: the row's word is in ``stop_words``."""
     stop = (
         stop_words.select(F.col("word").alias(word))
         .where(F.col(word).isNotNull())
         .distinct()
         .withColumn(flag, F.lit(True))
     )
-    if stop.count() <= BROADCAST_STOP_WORDS_LIMIT:
-        stop = F.broadcast(stop)
     joined = df.join(stop, on=word, how="left").select(*df.columns, flag)
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lexipi.operators.ranking import most_frequent
 from lexipi.operators.text import StopWords, stop_words_of_config, sum_by_key, word_count
 from lexipi.plans.words import DEFAULT_STOP_LIST, word_counts
-from lexipi.session import new_work_folder, spread
+from lexipi.session import new_work_folder
 from lexipi.sources.text_files import read_counts, read_lines, write_kv_text
 from lexipi.tables import read_table
 
@@ -70,7 +70,7 @@ def word_count_stopwords_job(
     are written as sorted word<TAB>cnt lines to a new folder and read back.
     """
     stop = stop_words_of_config(read_table(spark, tables_dir, "stop_lists"), list_name)
-    counts = word_count(spread(read_table(spark, tables_dir, "text_lines").select("line")), text="line", stop_words=stop)
+    counts = word_count(read_table(spark, tables_dir, "text_lines").select("line"), text="line", stop_words=stop)
     out = new_work_folder(spark, "word-counts-without-stop-words")
     write_kv_text(counts, out, key="word", value="cnt", sort=True)
     return read_counts(spark, out)

@@ -17,7 +17,7 @@ import datetime as dt
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
@@ -72,6 +72,15 @@ class _Store:
         return PendingRun(run, f"{self.store}/totals/{tag}", f"{self.store}/commits/{tag}")
 
 
+def _local_time(value: dt.datetime) -> Column:
+    """A time without zone as a literal.
+
+    A datetime literal would be read in the host's time zone and shifted to
+    the session's; text is not.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 class IncrementalWordCount(_Store):
     """Word totals over text lines, merged one arrival day at a time.
 
@@ -100,7 +109,10 @@ class IncrementalWordCount(_Store):
     def write_totals(self, lines: DataFrame, days: list[dt.date], arrived: str = "arrived_ts") -> PendingRun:
         """First half of a run: write the new totals version (not yet visible)."""
         pending = self._next()
-        fresh = word_count(lines.where(F.to_date(arrived).isin(days)), text="line")
+        # The outer bounds reach the scan, so a run reads the days it merges.
+        begin, end = (_local_time(dt.datetime.combine(d, dt.time())) for d in (min(days), max(days) + dt.timedelta(days=1)))
+        new = lines.where((F.col(arrived) >= begin) & (F.col(arrived) < end) & F.to_date(arrived).isin(days))
+        fresh = word_count(new, text="line")
         totals = self.current().unionByName(fresh).groupBy("word").agg(F.sum("cnt").cast("long").alias("cnt"))
         totals.write.parquet(pending.totals_path)
         return pending
@@ -110,9 +122,14 @@ class IncrementalWordCount(_Store):
         rows = [(pending.run, pending.totals_path, d) for d in days]
         self.spark.createDataFrame(rows, self.commit_schema).coalesce(1).write.parquet(pending.commit_path)
 
-    def run(self, lines: DataFrame, max_days: int | None = None) -> list[dt.date]:
-        """Merge up to ``max_days`` pending days (all if None); returns the days merged."""
-        days = self.pending_days(lines)
+    def run(self, lines: DataFrame, max_days: int | None = None, last_day: dt.date | None = None) -> list[dt.date]:
+        """Merge up to ``max_days`` pending days (all if None); returns the days merged.
+
+        A merged day is closed: lines that arrive for it later are not
+        counted. While lines still arrive, name the last day that is complete
+        as ``last_day``; later days then wait for another run.
+        """
+        days = [d for d in self.pending_days(lines) if last_day is None or d <= last_day]
         if max_days is not None:
             days = days[:max_days]
         if not days:
@@ -150,23 +167,20 @@ class IncrementalBatchMerge(_Store):
         paths = [r["keys_path"] for r in self.commits().select("keys_path").collect()]
         if not paths:
             return self.spark.createDataFrame([], "batch_id long, word string")
-        return self.spark.read.parquet(*paths)
+        return self.spark.read.parquet(*paths).select("batch_id", "word")
 
     def write_totals(self, batches: DataFrame, upto: dt.datetime) -> tuple[PendingRun, str] | None:
         last = self.last_commit()
-        rows = batches.where(F.col("delivered_ts") <= F.lit(upto).cast("timestamp_ntz"))
+        rows = batches.where(F.col("delivered_ts") <= _local_time(upto))
         if last is not None and last["high_water"] is not None:
-            rows = rows.where(F.col("delivered_ts") > F.lit(last["high_water"]).cast("timestamp_ntz"))
+            rows = rows.where(F.col("delivered_ts") > _local_time(last["high_water"]))
         pending = self._next()
         keys_path = pending.totals_path.replace("/totals/", "/keys/")
         fresh = counted_once(rows).join(self.merged_keys(), ["batch_id", "word"], "left_anti")
-        fresh.select("batch_id", "word").write.parquet(keys_path)
-        added = self.spark.read.parquet(keys_path).count()
-        if added == 0 and last is not None:
+        fresh.select("batch_id", "word", "count_date", "cnt").write.parquet(keys_path)
+        values = self.spark.read.parquet(keys_path)
+        if last is not None and values.isEmpty():
             return None
-        values = counted_once(rows).join(
-            self.spark.read.parquet(keys_path), ["batch_id", "word"], "left_semi"
-        )
         totals = (
             self.current()
             .unionByName(values.select("count_date", "word", "cnt"))

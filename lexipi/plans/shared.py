@@ -14,14 +14,13 @@ from lexipi.session import spread
 from lexipi.tables import read_table
 
 
-def documents_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+def documents_word_count(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
     """(word, cnt) over ``documents.text``; null or empty text gives nothing.
 
-    A table stored as a single row group is scanned by one task; it is then
-    spread over the session's parallelism before tokenizing. Inputs that
-    already arrive in many partitions are left as they are.
+    ``partitions`` deals the texts evenly before they are cut into words,
+    which helps when the table is stored as a single row group.
     """
-    docs = spread(read_table(spark, tables_dir, "documents").select("text"))
+    docs = spread(read_table(spark, tables_dir, "documents").select("text"), partitions)
     return word_count(docs, text="text")
 
 

@@ -29,12 +29,10 @@ from lexipi.tables import read_table
 DEFAULT_STOP_LIST = "default"
 
 
-def text_lines(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
-    """The ``text_lines`` table, or only ``columns`` of it spread over all cores."""
+def text_lines(spark: SparkSession, tables_dir: str, *columns: str, partitions: int | None = None) -> DataFrame:
+    """The ``text_lines`` table, or only ``columns`` of it, dealt into ``partitions`` if given."""
     table = read_table(spark, tables_dir, "text_lines")
-    if not columns:
-        return table
-    return spread(table.select(*columns))
+    return spread(table.select(*columns) if columns else table, partitions)
 
 
 def tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -332,8 +330,3 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_word_counts(spark: SparkSession, tables_dir: str, support: float = 0.001, error: float = 0.0001) -> DataFrame:
     """Frequent words (share >= support) with counts within error * tokens."""
     return approx_frequent(tokens(spark, tables_dir), support=support, error=error)
-
-
-def count_tokens(df: DataFrame, word: str = "word") -> DataFrame:
-    """Occurrences per word of an existing token table."""
-    return count_words(df, word=word)

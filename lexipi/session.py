@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, shuffle_partitions: int | None = None, **conf: str) -> SparkSession:
@@ -79,15 +79,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with ``os``."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
-
-
 _SHIPPED: set[str] = set()
 
 
@@ -117,16 +108,10 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(key)
 
 
-def spread(df, min_partitions: int | None = None):
-    """Spread a DataFrame over the cluster when its scan yields too few tasks.
+def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Deal rows evenly into ``partitions``; without a number, leave them as they are.
 
-    A table stored as one large row group is read by a single task; a
-    round-robin repartition lets the following per-row work (tokenizing,
-    Halton digits) use every core. Inputs that already arrive in at least
-    ``min_partitions`` partitions (default: the session's parallelism) are
-    returned unchanged, so large multi-file tables never pay for a shuffle.
+    For tables stored as one large row group, which a single task would read
+    and work on. A shuffle of the raw rows is the price.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    return df if partitions is None else df.repartition(partitions)

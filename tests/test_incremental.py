@@ -4,6 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import subprocess
+import sys
+
+import pytest
 
 from lexipi.operators.text import word_count
 from lexipi.plans.batches import counted_once
@@ -54,3 +58,35 @@ def test_batch_merge_store_counts_each_batch_once(spark, scratch):
     want = {(r.count_date, r.word): r.cnt for r in counted_once(df).groupBy("count_date", "word").sum("cnt").withColumnRenamed("sum(cnt)", "cnt").collect()}
     got = {(r.count_date, r.word): r.cnt for r in job.current().collect()}
     assert got == want == {(d1, "x"): 5, (d1, "y"): 1, (d2, "x"): 5}
+
+
+def test_a_day_still_arriving_waits(spark, scratch):
+    df = lines(spark)
+    job = IncrementalWordCount(spark, os.path.join(scratch, "store"))
+    open_day = dt.date(2026, 1, 5)
+    early = df.where(f"arrived_ts < '{open_day} 06:00:00'")
+    assert max(job.run(early, last_day=open_day - dt.timedelta(days=1))) < open_day
+    job.run(df)
+    assert dict(job.current().collect()) == dict(word_count(df).collect())
+
+
+ELSEWHERE = """
+import datetime as dt, sys
+from lexipi.plans.incremental import IncrementalBatchMerge, _cut_points
+from lexipi.session import build_session
+spark = build_session("local[2]", shuffle_partitions=2)
+t = dt.datetime(2026, 1, 3)
+rows = [(i, "a", t.date(), "x", 1, t + dt.timedelta(hours=i)) for i in range(48)]
+df = spark.createDataFrame(rows, "batch_id long, source string, count_date date, word string, cnt long, delivered_ts timestamp_ntz")
+job = IncrementalBatchMerge(spark, sys.argv[1])
+for upto in _cut_points(df, "delivered_ts", 6):
+    job.run(df, upto)
+assert job.current().first()["cnt"] == 48, job.current().collect()
+"""
+
+
+@pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/Los_Angeles"])
+def test_host_time_zone_changes_nothing(scratch, zone):
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = os.environ | {"TZ": zone, "PYTHONPATH": root}
+    subprocess.run([sys.executable, "-c", ELSEWHERE, os.path.join(scratch, "store")], env=env, check=True, timeout=200)
