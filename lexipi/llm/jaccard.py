@@ -196,51 +196,63 @@ def _link(sets: list[np.ndarray], side: np.ndarray, share: Fraction) -> np.ndarr
 def _prefix_ties(docs: DataFrame, n: int, share: Fraction, table: Broadcast) -> DataFrame:
     """Pairs (a, b) that tie all sets sharing a prefix n-gram together, by the first half of their keys.
 
-    Sets are combined batch by batch before the shuffle: only the first set
-    with an n-gram is posted under it, and the others are tied to that one. So
-    neither copies nor an n-gram of very many documents fill one task. Two
-    sets whose short keys agree are merely compared, not joined.
+    The length filter already holds here: sizes fall into bands one factor of
+    ``share`` wide, and only neighbouring bands of an n-gram are tied. Sets are
+    combined batch by batch before the shuffle: the first set of an n-gram and
+    band is posted, and the others are tied to that one. So neither copies nor
+    an n-gram of very many documents fill one task. Two sets whose short keys
+    agree are merely compared, not joined.
     """
+    # A trifle wider, so that rounding cannot put a linked pair two bands apart.
+    width = np.log(float(1 / share)) * (1 + 1e-9) if share < 1 else 1e-9
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequency = table.value
         for batch in batches:
             firsts: dict[int, np.ndarray] = {}
+            sizes: list[int] = []
             for grams in _ngram_sets(batch.column(0), n):
                 if not len(grams):
                     continue
                 node = int.from_bytes(_set_key(grams)[:8], "little", signed=True)
                 if node not in firsts:
                     order = np.lexsort((grams, frequency[(grams & np.uint64(len(frequency) - 1)).astype(np.int64)]))
+                    sizes.append(len(grams))
                     firsts[node] = grams[order[: len(grams) - _required(len(grams), share) + 1]]
             if not firsts:
                 continue
-            nodes = np.repeat(np.array(list(firsts), np.int64), [len(f) for f in firsts.values()])
-            grams, first, back = np.unique(np.concatenate(list(firsts.values())), return_index=True, return_inverse=True)
+            counts = [len(f) for f in firsts.values()]
+            nodes = np.repeat(np.array(list(firsts), np.int64), counts)
+            bands = np.repeat((np.log(sizes) / width).astype(np.int32), counts)
+            grams = np.concatenate(list(firsts.values()))
+            _, first, back = np.unique(grams + mix(bands.astype(np.uint64)), return_index=True, return_inverse=True)
             low = nodes[first][back]
             late = nodes != low
             # A tie travels as two sets under an n-gram of their own.
-            own = mix(grams[back][late] ^ mix(nodes[late].view(np.uint64)))
+            own = mix(grams[late] ^ mix(nodes[late].view(np.uint64)))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([grams, own, own]).view(np.int64)), pa.array(np.concatenate([nodes[first], nodes[late], low[late]]))],
-                names=["gram", "node"],
+                [pa.array(np.concatenate([grams[first], own, own]).view(np.int64)),
+                 pa.array(np.concatenate([bands[first], np.zeros(2 * len(own), np.int32)])),
+                 pa.array(np.concatenate([nodes[first], nodes[late], low[late]]))],
+                names=["gram", "band", "node"],
             )
 
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_gram, last_low = None, None
+        last_gram, last_band, last_low = None, None, None
         for batch in batches:
             if not batch.num_rows:
                 continue
-            grams, nodes = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            begins = np.concatenate([[True], grams[1:] != grams[:-1]])
-            low = nodes[np.maximum.accumulate(np.where(begins, np.arange(len(grams)), 0))]
-            if grams[0] == last_gram:
-                low = np.where(grams == last_gram, last_low, low)
-            last_gram, last_low = grams[-1], low[-1]
+            grams, bands, nodes = (c.to_numpy() for c in batch.columns)
+            begins = np.concatenate([[True], (grams[1:] != grams[:-1]) | (bands[1:] > bands[:-1] + 1)])
+            run = np.maximum.accumulate(np.where(begins, np.arange(len(grams)), 0))
+            low = nodes[run]
+            if grams[0] == last_gram and bands[0] <= last_band + 1:
+                low[run == 0] = last_low
+            last_gram, last_band, last_low = grams[-1], bands[-1], low[-1]
             yield pa.RecordBatch.from_arrays([pa.array(nodes[nodes != low]), pa.array(low[nodes != low])], names=["a", "b"])
 
-    posted = docs.select("_text").mapInArrow(post, "gram long, node long")
-    return posted.repartition("gram").sortWithinPartitions("gram", "node").mapInArrow(tie, "a long, b long")
+    posted = docs.select("_text").mapInArrow(post, "gram long, band int, node long")
+    return posted.repartition("gram").sortWithinPartitions("gram", "band", "node").mapInArrow(tie, "a long, b long")
 
 
 def near_duplicate_components(
