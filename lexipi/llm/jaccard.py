@@ -36,8 +36,9 @@ from lexipi.llm.components import connected_components
 from lexipi.session import checkpoint_root, new_work_folder, ship_package
 from lexipi.tables import read_table
 
-FREQUENCY_CELLS = 1 << 22
-_CELLS_PER_ROW = 1 << 14
+# About one cell for every five distinct n-grams keeps the order sharp; more take memory in every worker.
+FREQUENCY_CELLS = 1 << 24
+_CELLS_PER_ROW = 1 << 18
 BLOCK_NGRAMS = 1 << 22
 
 
@@ -72,16 +73,16 @@ def _document_frequencies(docs: DataFrame, n: int, cells: int) -> np.ndarray:
     """In how many documents the n-grams of each hash cell occur (``cells`` numbers in all)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(cells, np.int64)
+        total = np.zeros(cells, np.int32)
         for batch in batches:
             held: list[np.ndarray] = []
             for grams in _ngram_sets(batch.column(0), n):
                 held.append(grams)
                 if len(held) == 2000:
-                    total += np.bincount((np.concatenate(held) & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+                    np.add.at(total, (np.concatenate(held) & np.uint64(cells - 1)).astype(np.int64), 1)
                     held = []
             if held:
-                total += np.bincount((np.concatenate(held) & np.uint64(cells - 1)).astype(np.int64), minlength=cells)
+                np.add.at(total, (np.concatenate(held) & np.uint64(cells - 1)).astype(np.int64), 1)
         rows = total.reshape(-1, min(_CELLS_PER_ROW, cells))
         used = np.flatnonzero(rows.any(axis=1))
         yield pa.RecordBatch.from_arrays(
