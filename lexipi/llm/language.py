@@ -199,7 +199,7 @@ def train_language_model(
     fitted = [e for i, e in enumerate(examples) if i % 5 or len(examples) < 50]
     judged = [e for i, e in enumerate(examples) if i % 5 == 0]
     weights = ftrl.fit(fitted, 1 << bits, max(len(languages), 1))
-    scores = np.array([values @ weights[at] for at, values, _ in judged]).reshape(len(judged), -1)
+    scores = np.array([values @ weights[at] for at, values, _ in judged]).reshape(len(judged), weights.shape[1])
     heat = ftrl.temperature(scores, np.array([label for *_, label in judged], int))
     return LanguageModel(languages, (_SCALE * inverse[:, None] * weights / heat).T.astype(np.float32), bits)
 

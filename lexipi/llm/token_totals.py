@@ -14,14 +14,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lexipi.llm.tokens import encoder
 from lexipi.session import ship_package
 from lexipi.streaming.sinks import BatchLog
 
 KEYS = ("source", "lang", "tokenizer")
-_SCHEMA = StructType.fromDDL("source string, lang string, tokenizer string, documents long, tokens long")
+_SCHEMA = StructType([StructField(k, StringType()) for k in KEYS] + [StructField(n, LongType()) for n in ("documents", "tokens")])
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, text_col: str = "text", keep: tuple[str, ...] = ("doc_id", "source", "lang")) -> DataFrame:
