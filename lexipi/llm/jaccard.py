@@ -4,13 +4,13 @@ Two sets with similarity of at least t must share one of the first
 ``n - ceil(t * n) + 1`` n-grams of each, whatever the common order is. With
 the rarest first, few documents share those, so only they are compared:
 
-1. count in how many documents each n-gram occurs, in a table of fixed size
-   indexed by hash (n-grams that share a cell only make the order less sharp,
-   never the result wrong);
-2. reduce documents with equal sets to one class, so copies cost nothing
-   further;
-3. tie all classes that share a prefix n-gram to the smallest of them and
-   take connected components: every possible link lies inside one;
+1. every set posts its n-grams below a fixed hash bound, at least its prefix.
+   These come first in the order, the rarest in front. A shuffle by n-gram
+   counts exactly in how many sets each occurs;
+2. n-grams of one set alone have no partner. They fill the front of each
+   prefix, so a set with enough of them is compared with nothing;
+3. tie the sets that share one of the other prefix n-grams and are of like
+   size, and take connected components: every possible link lies inside one;
 4. gather each component's sets once and verify its pairs with a local
    prefix index, the length, positional and suffix filters, skipping pairs
    that are connected already. A component too large for one task is cut
@@ -27,8 +27,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexipi.llm.arrays import blocks, mix, windows, words
@@ -36,9 +35,8 @@ from lexipi.llm.components import connected_components
 from lexipi.session import checkpoint_root, new_work_folder, ship_package
 from lexipi.tables import read_table
 
-# About one cell for every five distinct n-grams keeps the order sharp; more take memory in every worker.
-FREQUENCY_CELLS = 1 << 24
-_CELLS_PER_ROW = 1 << 18
+# Posted n-grams for each one that a prefix needs: more make the prefixes rarer, and the shuffle larger.
+CHOICE = 2
 BLOCK_NGRAMS = 1 << 22
 
 
@@ -64,61 +62,20 @@ def _set_key(grams: np.ndarray) -> bytes:
     return np.array([mix(grams).sum(), mix(grams ^ np.uint64(0xA5A5A5A5A5A5A5A5)).sum()], np.uint64).tobytes()
 
 
+def _node(key: bytes) -> int:
+    """The first half of a set's key. Sets that agree in it are merely compared, not joined."""
+    return int.from_bytes(key[:8], "little", signed=True)
+
+
 def _required(n: int, share: Fraction) -> int:
     """ceil(share * n) in whole numbers."""
     return -(-n * share.numerator // share.denominator)
 
 
-def _document_frequencies(docs: DataFrame, n: int, cells: int) -> np.ndarray:
-    """In how many documents the n-grams of each hash cell occur (``cells`` numbers in all)."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(cells, np.int32)
-        for batch in batches:
-            held: list[np.ndarray] = []
-            for grams in _ngram_sets(batch.column(0), n):
-                held.append(grams)
-                if len(held) == 2000:
-                    np.add.at(total, (np.concatenate(held) & np.uint64(cells - 1)).astype(np.int64), 1)
-                    held = []
-            if held:
-                np.add.at(total, (np.concatenate(held) & np.uint64(cells - 1)).astype(np.int64), 1)
-        rows = total.reshape(-1, min(_CELLS_PER_ROW, cells))
-        used = np.flatnonzero(rows.any(axis=1))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used.astype(np.int32)), pa.array([_packed(rows[i]) for i in used], pa.binary())], names=["part", "counts"]
-        )
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for part, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                total[part] = total.get(part, 0) + _unpacked(counts)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(total), pa.int32()), pa.array([_packed(v) for v in total.values()], pa.binary())],
-            names=["part", "counts"],
-        )
-
-    summed = (
-        docs.select("_text").mapInArrow(count, "part int, counts binary").repartition("part")
-        .mapInArrow(add, "part int, counts binary")
-    )
-    width = min(_CELLS_PER_ROW, cells)
-    table = np.zeros(cells, np.uint16)
-    for part, counts in summed.collect():
-        # Sixteenths of the binary logarithm order the cells well enough.
-        table[part * width : (part + 1) * width] = 16 * np.log2(1 + _unpacked(counts))
-    return table
-
-
-def _packed(counts: np.ndarray) -> bytes:
-    """Whole numbers in the narrowest type that holds them, its width in front."""
-    kind = np.min_scalar_type(int(counts.max()))
-    return bytes([kind.itemsize]) + counts.astype(kind).tobytes()
-
-
-def _unpacked(data: bytes) -> np.ndarray:
-    return np.frombuffer(data, f"u{data[0]}", offset=1).astype(np.int64)
+def _posted(grams: np.ndarray, share: Fraction) -> np.ndarray:
+    """The n-grams that a set's prefix is chosen from: those below a common hash bound, at least as many as the prefix has."""
+    bound = min(int(CHOICE * (1 - share) * 2**64), 2**64 - 1)
+    return grams[: max(int(np.searchsorted(grams, np.uint64(bound))), len(grams) - _required(len(grams), share) + 1)]
 
 
 def _suffix_allows(own: np.ndarray, at: np.ndarray, end: np.ndarray, flat: np.ndarray, needed: np.ndarray) -> np.ndarray:
@@ -194,66 +151,44 @@ def _link(sets: list[np.ndarray], side: np.ndarray, share: Fraction) -> np.ndarr
     return out
 
 
-def _prefix_ties(docs: DataFrame, n: int, share: Fraction, table: Broadcast) -> DataFrame:
-    """Pairs (a, b) that tie all sets sharing a prefix n-gram together, by the first half of their keys.
+def _prefix_ties(docs: DataFrame, classes: DataFrame, n: int, share: Fraction) -> DataFrame:
+    """Pairs (a, b) that tie all sets of like size sharing a prefix n-gram together.
 
-    The length filter already holds here: sizes fall into bands one factor of
-    ``share`` wide, and only neighbouring bands of an n-gram are tied. Sets are
-    combined batch by batch before the shuffle: the first set of an n-gram and
-    band is posted, and the others are tied to that one. So neither copies nor
-    an n-gram of very many documents fill one task. Two sets whose short keys
-    agree are merely compared, not joined.
+    ``classes`` has each set's ``node``, ``n_shingles`` and ``spare``, the
+    number of n-grams it posts beyond its prefix. In order of size, a set is
+    tied to the one before it unless that is too short to be similar; any two
+    that could link are thus tied, without listing all pairs.
     """
-    # A trifle wider, so that rounding cannot put a linked pair two bands apart.
-    width = np.log(float(1 / share)) * (1 + 1e-9) if share < 1 else 1e-9
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequency = table.value
         for batch in batches:
-            firsts: dict[int, np.ndarray] = {}
-            sizes: list[int] = []
+            posts: dict[int, np.ndarray] = {}
             for grams in _ngram_sets(batch.column(0), n):
-                if not len(grams):
-                    continue
-                node = int.from_bytes(_set_key(grams)[:8], "little", signed=True)
-                if node not in firsts:
-                    order = np.lexsort((grams, frequency[(grams & np.uint64(len(frequency) - 1)).astype(np.int64)]))
-                    sizes.append(len(grams))
-                    firsts[node] = grams[order[: len(grams) - _required(len(grams), share) + 1]]
-            if not firsts:
-                continue
-            counts = [len(f) for f in firsts.values()]
-            nodes = np.repeat(np.array(list(firsts), np.int64), counts)
-            bands = np.repeat((np.log(sizes) / width).astype(np.int32), counts)
-            grams = np.concatenate(list(firsts.values()))
-            _, first, back = np.unique(grams + mix(bands.astype(np.uint64)), return_index=True, return_inverse=True)
-            low = nodes[first][back]
-            late = nodes != low
-            # A tie travels as two sets under an n-gram of their own.
-            own = mix(grams[late] ^ mix(nodes[late].view(np.uint64)))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.concatenate([grams[first], own, own]).view(np.int64)),
-                 pa.array(np.concatenate([bands[first], np.zeros(2 * len(own), np.int32)])),
-                 pa.array(np.concatenate([nodes[first], nodes[late], low[late]]))],
-                names=["gram", "band", "node"],
-            )
-
-    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_gram, last_band, last_low = None, None, None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            grams, bands, nodes = (c.to_numpy() for c in batch.columns)
-            begins = np.concatenate([[True], (grams[1:] != grams[:-1]) | (bands[1:] > bands[:-1] + 1)])
-            run = np.maximum.accumulate(np.where(begins, np.arange(len(grams)), 0))
-            low = nodes[run]
-            if grams[0] == last_gram and bands[0] <= last_band + 1:
-                low[run == 0] = last_low
-            last_gram, last_band, last_low = grams[-1], bands[-1], low[-1]
-            yield pa.RecordBatch.from_arrays([pa.array(nodes[nodes != low]), pa.array(low[nodes != low])], names=["a", "b"])
-
-    posted = docs.select("_text").mapInArrow(post, "gram long, band int, node long")
-    return posted.repartition("gram").sortWithinPartitions("gram", "band", "node").mapInArrow(tie, "a long, b long")
+                if len(grams):
+                    posts[_node(_set_key(grams))] = _posted(grams, share)
+            if posts:
+                nodes = np.repeat(np.array(list(posts), np.int64), [len(g) for g in posts.values()])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(list(posts.values())).view(np.int64)), pa.array(nodes)], names=["gram", "node"]
+                )
+
+    posted = docs.select("_text").mapInArrow(post, "gram long, node long").repartition("gram").distinct()
+    shared = posted.withColumn("sets", F.count(F.lit(1)).over(Window.partitionBy("gram"))).where("sets > 1")
+    of_set = Window.partitionBy("node")
+    prefixes = (
+        shared.join(classes.select("node", "n_shingles", "spare"), "node")
+        .withColumn("place", F.row_number().over(of_set.orderBy("sets", "gram")))
+        .withColumn("shared", F.count(F.lit(1)).over(of_set))
+        .where("place <= shared - spare")
+    )
+    by_size = Window.partitionBy("gram").orderBy("n_shingles", "node")
+    return (
+        prefixes.select("gram", "node", "n_shingles")
+        .withColumn("b", F.lag("node").over(by_size))
+        .withColumn("shorter", F.lag("n_shingles").over(by_size))
+        .where(F.col("shorter") * share.denominator >= F.col("n_shingles") * share.numerator)
+        .select(F.col("node").alias("a"), "b")
+    )
 
 
 def near_duplicate_components(
@@ -262,7 +197,6 @@ def near_duplicate_components(
     text_col: str = "text",
     n: int = 3,
     share: float | str | Fraction = "0.9",
-    cells: int = FREQUENCY_CELLS,
     block_ngrams: int = BLOCK_NGRAMS,
 ) -> DataFrame:
     """One row per document: (id, n_shingles, component_id).
@@ -273,8 +207,7 @@ def near_duplicate_components(
     sequence as one n-gram. A null, empty or blank text has no n-grams and
     links with nothing. Repeated rows give one row each, in one component. A
     row with a null id belongs where documents with an equal set belong; if
-    there are none with an id, its component is null. ``cells`` (a power of two) sizes the frequency table that every task
-    gets; ``block_ngrams`` bounds the n-grams that one task compares.
+    there are none with an id, its component is null. ``block_ngrams`` bounds the n-grams that one task compares.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -284,28 +217,27 @@ def near_duplicate_components(
     id_type = docs.schema["_id"].dataType.simpleString()
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(_set_key(g) if len(g) else None, len(g)) for g in _ngram_sets(batch.column(1), n)]
+            keys, counts, spare = [], [], []
+            for grams in _ngram_sets(batch.column(1), n):
+                keys.append(_set_key(grams) if len(grams) else None)
+                counts.append(len(grams))
+                spare.append(len(_posted(grams, share)) - (len(grams) - _required(len(grams), share) + 1))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([k for k, _ in sets], pa.binary()), pa.array([c for _, c in sets], pa.int64())],
-                names=["_id", "key", "n_shingles"],
+                [batch.column(0), pa.array(keys, pa.binary()), pa.array([k and _node(k) for k in keys], pa.int64()),
+                 pa.array(counts, pa.int64()), pa.array(spare, pa.int64())],
+                names=["_id", "key", "node", "n_shingles", "spare"],
             )
 
     folder = new_work_folder(spark, "ngram-join")
-    docs.mapInArrow(identify, f"_id {id_type}, key binary, n_shingles long").write.parquet(f"{folder}/documents")
+    docs.mapInArrow(identify, f"_id {id_type}, key binary, node long, n_shingles long, spare long").write.parquet(f"{folder}/documents")
     members = spark.read.parquet(f"{folder}/documents")
     # One class for each distinct set; its first document stands for it.
-    classes = members.where("key IS NOT NULL").groupBy("key").agg(F.min("_id").alias("_id"), F.first("n_shingles").alias("n_shingles"))
-
-    ties = _prefix_ties(docs, n, share, spark.sparkContext.broadcast(_document_frequencies(docs, n, cells)))
-    groups = connected_components(ties)
-
-    def short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes = pa.array([int.from_bytes(k[:8], "little", signed=True) for k in batch.column(0).to_pylist()], pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, nodes], names=["key", "_id", "n_shingles", "node"])
+    classes = members.where("key IS NOT NULL").groupBy("key", "node", "n_shingles", "spare").agg(F.min("_id").alias("_id"))
+    groups = connected_components(_prefix_ties(docs, classes, n, share))
 
-    named_classes = classes.mapInArrow(short, f"key binary, _id {id_type}, n_shingles long, node long")
-    grouped = named_classes.join(groups, "node").select("key", "_id", "n_shingles", F.col("component").alias("group")).checkpoint()
+    # Written, so that Spark knows its size when it joins the texts.
+    classes.join(groups, "node").select("key", "_id", "n_shingles", F.col("component").alias("group")).write.parquet(f"{folder}/groups")
+    grouped = spark.read.parquet(f"{folder}/groups")
     cuts = grouped.groupBy("group").agg(F.ceil(F.sum("n_shingles") / F.lit(block_ngrams)).cast("int").alias("cuts"))
     grouped = grouped.join(cuts, "group").withColumn("cut", F.pmod(F.xxhash64("key"), F.col("cuts")).cast("int"))
 
