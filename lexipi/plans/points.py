@@ -6,7 +6,7 @@ null coordinate counts on neither side of the circle and NaN counts outside.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexipi.functions.geometry import squared_distance as squared_distance_column
@@ -89,3 +89,47 @@ POINT_AREA_ESTIMATE_BY_EXPERIMENT_SQL = f"""
 WITH t AS ({REGION_TALLY_SQL})
 SELECT experiment, n_inside, n_outside, {estimate_sql('n_inside', 'n_outside')} AS estimate FROM t
 """
+
+
+def uniformity_check_job(spark: SparkSession, tables_dir: str, cells: int = 8) -> DataFrame:
+    """Per experiment, how evenly its points cover the unit square.
+
+    The square is cut into ``cells`` x ``cells`` cells that hold their lower
+    and left edges. ``chi2`` sums (count - expected)^2 / expected over all
+    of them, empty ones included. Points outside [0, 1) x [0, 1), or with a null
+    or NaN coordinate, are ``n_unused``. Points are counted per cell before an
+    experiment's counts, one per cell at most, come together.
+    """
+    def inside(c: str) -> Column:
+        return (F.col(c) >= 0) & (F.col(c) < 1)
+
+    cell = F.when(inside("x") & inside("y"), F.floor(F.col("x") * cells) * cells + F.floor(F.col("y") * cells))
+    counts = dart_points(spark, tables_dir).groupBy("experiment", cell.alias("cell")).agg(F.count(F.lit(1)).alias("c"))
+    used = F.col("cell").isNotNull()
+    per_experiment = counts.groupBy("experiment").agg(
+        F.coalesce(F.sum(F.when(used, F.col("c"))), F.lit(0)).alias("n_used"),
+        F.coalesce(F.sum(F.when(~used, F.col("c"))), F.lit(0)).alias("n_unused"),
+        (F.lit(cells * cells) - F.count("cell")).alias("n_empty"),
+        F.sort_array(F.collect_list(F.when(used, F.col("c")))).alias("filled"),
+    )
+    expected = F.col("n_used") / F.lit(float(cells * cells))
+    spread = F.aggregate("filled", F.lit(0.0), lambda total, c: total + (c - expected) * (c - expected) / expected)
+    return per_experiment.select(
+        "experiment", "n_used", "n_unused", "n_empty",
+        F.when(F.col("n_used") > 0, spread + F.col("n_empty") * expected).alias("chi2"),
+    )
+
+
+UNIFORMITY_CHECK_SQL = """
+WITH p AS (
+  SELECT experiment, CASE WHEN x >= 0 AND x < 1 AND y >= 0 AND y < 1 THEN floor(x * 8) * 8 + floor(y * 8) END AS cell FROM dart_points
+), e AS (
+  SELECT experiment, count(cell) AS n_used, count(*) - count(cell) AS n_unused, 64 - count(DISTINCT cell) AS n_empty FROM p GROUP BY experiment
+), c AS (
+  SELECT experiment, cell, count(*) AS c FROM p WHERE cell IS NOT NULL GROUP BY experiment, cell
+)
+SELECT e.experiment, n_used, n_unused, n_empty,
+       CASE WHEN n_used > 0 THEN sum((c - n_used / 64) * (c - n_used / 64) / (n_used / 64)) + n_empty * (n_used / 64) END AS chi2
+FROM e LEFT JOIN c ON e.experiment IS NOT DISTINCT FROM c.experiment
+GROUP BY e.experiment, n_used, n_unused, n_empty
+"""

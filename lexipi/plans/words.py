@@ -23,7 +23,7 @@ from lexipi.operators.text import (
     word_count,
 )
 from lexipi.functions.tokens import token_array
-from lexipi.session import spread
+from lexipi.session import new_work_folder, spread
 from lexipi.tables import read_table
 
 DEFAULT_STOP_LIST = "default"
@@ -330,3 +330,67 @@ def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_word_counts(spark: SparkSession, tables_dir: str, support: float = 0.001, error: float = 0.0001) -> DataFrame:
     """Frequent words (share >= support) with counts within error * tokens."""
     return approx_frequent(tokens(spark, tables_dir), support=support, error=error)
+
+
+def keyword_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which files hold each word: (word, file_path, cnt, n_files, weight).
+
+    ``weight`` is ``cnt * ln(files / files with the word)``, so a word found in
+    every file tells nothing. The index is written sorted by word, and a lookup
+    by word reads only the files whose range holds it. The counts are written first: the
+    files of a word are counted from them and joined back, which splits a
+    word of very many files over several tasks.
+    """
+    n_all = text_lines(spark, tables_dir, "file_path").distinct().count()
+    counted = new_work_folder(spark, "file-word-counts")
+    word_count_by_file(spark, tables_dir).write.parquet(counted)
+    counts = spark.read.parquet(counted)
+    files = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_files"))
+    index = counts.join(files, "word").select(
+        "word", "file_path", "cnt", "n_files", (F.col("cnt") * F.log(F.lit(float(n_all)) / F.col("n_files"))).alias("weight")
+    )
+    out = new_work_folder(spark, "keyword-index")
+    index.repartitionByRange("word", "file_path").sortWithinPartitions("word", "file_path").write.parquet(out)
+    return spark.read.parquet(out)
+
+
+KEYWORD_INDEX_SQL = r"""
+WITH c AS (
+  SELECT word, file_path, count(*)::BIGINT AS cnt
+  FROM (SELECT file_path, unnest(regexp_extract_all(line, '[^ \t\n\r\f]+')) AS word FROM text_lines)
+  GROUP BY word, file_path
+), f AS (SELECT word, count(*)::BIGINT AS n_files FROM c GROUP BY word)
+SELECT word, file_path, cnt, n_files, cnt * ln((SELECT count(DISTINCT file_path) FROM text_lines)::DOUBLE / n_files) AS weight
+FROM c JOIN f USING (word)
+"""
+
+
+def next_word_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often each word follows another in a line: (word, next_word, cnt, share).
+
+    ``share`` is the pair's part of all pairs that begin with ``word``. Pairs
+    are counted and written before the totals per word are joined to them, so
+    a frequent word costs one row per distinct follower, not per occurrence.
+    """
+    words = text_lines(spark, tables_dir, "line").select(token_array(F.col("line")).alias("words"))
+    n_pairs = F.greatest(F.size("words") - 1, F.lit(0))
+    pairs = words.select(
+        F.slice("words", F.lit(1), n_pairs).alias("word"), F.slice("words", F.lit(2), n_pairs).alias("next_word")
+    ).select(F.inline(F.arrays_zip("word", "next_word")))
+    counted = new_work_folder(spark, "word-pairs")
+    pairs.groupBy("word", "next_word").agg(F.count(F.lit(1)).alias("cnt")).write.parquet(counted)
+    counts = spark.read.parquet(counted)
+    totals = counts.groupBy("word").agg(F.sum("cnt").alias("total"))
+    return counts.join(totals, "word").select("word", "next_word", "cnt", (F.col("cnt") / F.col("total")).alias("share"))
+
+
+NEXT_WORD_SQL = r"""
+WITH t AS (
+  SELECT regexp_extract_all(line, '[^ \t\n\r\f]+') AS w FROM text_lines
+), p AS (
+  SELECT unnest(w[:-2]) AS word, unnest(w[2:]) AS next_word FROM t WHERE len(w) > 1
+), c AS (
+  SELECT word, next_word, count(*)::BIGINT AS cnt FROM p GROUP BY word, next_word
+)
+SELECT word, next_word, cnt, cnt / (sum(cnt) OVER (PARTITION BY word))::BIGINT AS share FROM c
+"""

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_root, duck
+from conftest import assert_same_rows, data_root, duck, rows_of, sql_rows
 from lexipi.plans import batches, file_jobs, incremental, points, sampling, shared, tallies, words
 
 CASES = {
@@ -35,6 +35,7 @@ CASES = {
     "corpus_stats_per_file": (words.corpus_stats_per_file, words.CORPUS_STATS_PER_FILE_SQL),
     "windowed_word_count": (words.windowed_word_count, words.WINDOWED_WORD_COUNT_SQL),
     "word_count_once_per_line": (words.word_count_once_per_line, words.WORD_COUNT_ONCE_PER_LINE_SQL),
+    "next_word_job": (words.next_word_job, words.NEXT_WORD_SQL),
     "kv_text_sink": (file_jobs.kv_text_sink, words.WORD_COUNT_SQL),
     "word_count_stopwords_job": (file_jobs.word_count_stopwords_job, words.WORD_COUNT_STOPWORDS_SQL),
     "source_word_sums": (batches.source_word_sums, batches.SUM_BY_KEY_SQL),
@@ -80,6 +81,33 @@ def test_plan_matches_sql(spark, tables, name):
     assert_same_rows(plan(spark, folder), con, sql)
 
 
+@pytest.mark.parametrize(
+    "plan, sql", [(words.keyword_index_job, words.KEYWORD_INDEX_SQL), (points.uniformity_check_job, points.UNIFORMITY_CHECK_SQL)]
+)
+def test_real_valued_plan_matches_sql(spark, tables, plan, sql):
+    """Logarithms and sums of fractions may differ in the last digits."""
+    folder, con = tables
+    got, want = rows_of(plan(spark, folder)), sql_rows(con, sql)
+    assert [g[:-1] for g in got] == [w[:-1] for w in want]
+    for g, w in zip(got, want):
+        assert g[-1] == (w[-1] if w[-1] is None else pytest.approx(w[-1], rel=1e-12, abs=1e-12)), g
+
+
+def test_followers_of_repeated_words(spark, scratch):
+    rows = [("a a a",), ("a  b",), ("",), ("b",), (None,)]
+    spark.createDataFrame(rows, "line string").write.parquet(os.path.join(scratch, "text_lines.parquet"))
+    assert rows_of(words.next_word_job(spark, scratch)) == [("a", "a", 2, 2 / 3), ("a", "b", 1, 1 / 3)]
+
+
+def test_evenness_of_few_points(spark, scratch):
+    rows = [("e", 0.0, 0.0), ("e", 0.1, 0.1), ("e", 0.125, 0.0), ("e", 1.0, 0.5), ("e", None, 0.5), ("none", float("nan"), 0.5)]
+    spark.createDataFrame(rows, "experiment string, x double, y double").write.parquet(os.path.join(scratch, "dart_points.parquet"))
+    e = 3 / 64
+    chi2 = (2 - e) ** 2 / e + (1 - e) ** 2 / e + 62 * e
+    got = rows_of(points.uniformity_check_job(spark, scratch))
+    assert got == [("e", 3, 2, 62, pytest.approx(chi2)), ("none", 0, 1, 64, None)]
+
+
 def test_flagship_totals_at_smallest_scale(spark):
     counts = shared.documents_word_count(spark, os.path.join(data_root(), "sf0.001"))
     rows = dict(counts.collect())
