@@ -7,6 +7,7 @@ reader of the folder sees.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,9 @@ from lexipi.sources.text_files import read_counts, read_lines, write_kv_text
 from lexipi.tables import read_table
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass
 class WordCountResult:
     """Where the counts went, the counts as read back, and the top word."""
@@ -40,12 +44,14 @@ def run_word_count_job(
     """Count every token of the text files under ``inputs``; write sorted word<TAB>cnt lines.
 
     Fails before any work if ``output`` exists. The most frequent word
-    (smallest on a tie) is reported from the written counts.
+    (smallest on a tie) is taken from the written counts, logged and returned.
     """
     counts = word_count(read_lines(spark, inputs), text="line", stop_words=stop_words)
     write_kv_text(counts, output, key="word", value="cnt", single_file=single_file, sort=True)
     written = read_counts(spark, output)
     top = most_frequent(written).collect()
+    if top:
+        log.info("most frequent word of %s: %s (%d times)", output, top[0]["word"], top[0]["cnt"])
     return WordCountResult(
         output=output,
         counts=written,

@@ -9,16 +9,19 @@ left off.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from lexipi.functions.geometry import inside_circle
 from lexipi.operators.ranges import split_valid_ranges
-from lexipi.operators.ranking import most_frequent
+from lexipi.operators.ranking import most_frequent, top_k_per_group
 from lexipi.operators.tallies import estimate_from_counts
 from lexipi.operators.text import tokenize
 from lexipi.plans.sampling import per_range_tallies
+from lexipi.session import new_work_folder
 from lexipi.streaming.sinks import BatchLog
 
 # A job folds its output log into a snapshot once this many new micro-batches
@@ -33,21 +36,33 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-_WORD_COUNTS = StructType([StructField("word", StringType()), StructField("cnt", LongType())])
+def running_word_counts(lines: DataFrame, output: str, checkpoint: str, text: str = "line", by: Sequence[str] = ()) -> DataFrame:
+    """Running count per (by..., word) over a stream of lines; no row is dropped as late.
+
+    The state store holds one count per distinct word and group; each
+    micro-batch writes the words it changed, and the result is the latest
+    count of every word. A null in a ``by`` column is a group of its own.
+    """
+    keys = [*by, "word"]
+    log = BatchLog(output, StructType([*(lines.schema[c] for c in by), StructField("word", StringType()), StructField("cnt", LongType())]))
+    counts = tokenize(lines, text=text, keep=list(by)).groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt"))
+    _run(counts.writeStream.outputMode("update").foreachBatch(log.write), checkpoint)
+    log.compact(lines.sparkSession, keys, min_batches=COMPACT_AFTER)
+    return log.latest(lines.sparkSession, keys)
 
 
-def running_word_counts(lines: DataFrame, output: str, checkpoint: str, text: str = "line") -> DataFrame:
-    """Running count per word over a stream of lines; no row is dropped as late.
+def running_top_words(
+    lines: DataFrame, output: str, checkpoint: str, by: str = "source", k: int = 10, text: str = "line"
+) -> DataFrame:
+    """The ``k`` most frequent words of each group of a stream of lines, with ranks 1..k.
 
-    The state store holds one count per distinct word; each micro-batch
-    writes the words it changed, and the result is the latest count of
-    every word.
+    All words stay counted, so one that enters the list late has its full
+    count. Each call writes the current list to a new table and returns it.
     """
-    log = BatchLog(output, _WORD_COUNTS)
-    counts = tokenize(lines, text=text, keep=[]).groupBy("word").agg(F.count(F.lit(1)).alias("cnt"))
-    _run(counts.writeStream.outputMode("update").foreachBatch(log.write), checkpoint)
-    log.compact(lines.sparkSession, ["word"], min_batches=COMPACT_AFTER)
-    return log.latest(lines.sparkSession, ["word"])
+    counts = running_word_counts(lines, output, checkpoint, text=text, by=[by])
+    table = new_work_folder(lines.sparkSession, "top-words")
+    top_k_per_group(counts, by=[by], k=k).write.parquet(table)
+    return lines.sparkSession.read.parquet(table)
 
 
 def running_most_frequent(lines: DataFrame, output: str, checkpoint: str, text: str = "line") -> DataFrame:

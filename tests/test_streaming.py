@@ -46,6 +46,18 @@ def test_word_count_stream_restarts_without_loss_or_repeat(spark, scratch):
     assert again == got
 
 
+def test_top_words_per_group_after_a_restart(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("src", "out", "ckpt"))
+    schema = "source string, line string"
+    write_slice(spark, src, 0, [("s", "a a b"), (None, "x")], schema)
+    lines = stream(spark, src, spark.createDataFrame([], schema).schema)
+    first = jobs.running_top_words(lines, out, ckpt, k=1)
+    assert {tuple(r) for r in first.select("source", "rnk", "word", "cnt").collect()} == {("s", 1, "a", 2), (None, 1, "x", 1)}
+    write_slice(spark, src, 1, [("s", "b b"), (None, "")], schema)
+    second = jobs.running_top_words(lines, out, ckpt, k=1)
+    assert {tuple(r) for r in second.select("source", "rnk", "word", "cnt").collect()} == {("s", 1, "b", 3), (None, 1, "x", 1)}
+
+
 def test_batch_log_writes_a_replayed_batch_once(spark, scratch):
     log = BatchLog(os.path.join(scratch, "log"), StructType([StructField("k", StringType()), StructField("v", LongType())]))
     df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
