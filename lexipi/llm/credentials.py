@@ -22,8 +22,10 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEXADECIMAL = r"(?<![0-9a-f])[0-9a-f]{32,}"
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 WINDOW = 20
-# Least entropy in bits of the best window, for hexadecimal digits, letters and digits, and all key characters.
-LIMITS = {"[0-9a-fA-F]+": 3.2, "[0-9A-Za-z]+": 3.9, ".+": 3.9}
+# Least entropy in bits of the best window, for hexadecimal digits, digits with letters of one case, letters and digits,
+# and all key characters. All but the last keep at least 97 % of random keys of 20 characters. Paths and names joined by
+# marks reach 3.8, so the last is higher.
+LIMITS = {"[0-9a-fA-F]+": 3.0, "[0-9a-z]+": 3.4, "[0-9A-Z]+": 3.4, "[0-9A-Za-z]+": 3.7, ".+": 3.9}
 # Runs that are no secrets: without a digit, dates and numbers, words joined by marks, ids in the usual 8-4-4-4-12 form.
 ALLOWED = (
     r"^[A-Za-z]?[a-z]*[0-9]{0,4}$", r"^[^0-9]*$", r"^[0-9/_+-]+$", r"^([A-Za-z]{2,}|[0-9]{1,4})([/_+-]+([A-Za-z]{2,}|[0-9]{1,4}))*$",
