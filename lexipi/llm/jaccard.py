@@ -17,7 +17,8 @@ the rarest first, few documents share those, so only they are compared:
    into blocks, and every pair of blocks is compared.
 
 The links found, at most one per document and task, are joined into the
-final components.
+final components. Where the similar pairs themselves are wanted, no pair is
+skipped.
 """
 
 from __future__ import annotations
@@ -88,15 +89,17 @@ def _suffix_allows(own: np.ndarray, at: np.ndarray, end: np.ndarray, flat: np.nd
     return np.minimum(left, middle - at) + np.minimum(len(own) - left, end - middle) >= needed
 
 
-def _link(sets: list[np.ndarray], side: np.ndarray, share: Fraction) -> np.ndarray:
-    """Each set's smallest connected set by index; with two sides, only pairs across them are compared."""
+def _link(sets: list[np.ndarray], side: np.ndarray, share: Fraction, every: bool) -> list[tuple[int, int]]:
+    """Pairs of similar sets by index: every one, or just enough to connect the same sets.
+
+    With two sides, only pairs across them are compared.
+    """
     top, bottom = share.numerator, share.denominator
     root = np.arange(len(sets))
     if len(sets) == 2:
         both = len(np.intersect1d(*sets, assume_unique=True))
-        if bottom * both >= top * (len(sets[0]) + len(sets[1]) - both):
-            root[1] = 0
-        return root
+        return [(1, 0)] if bottom * both >= top * (len(sets[0]) + len(sets[1]) - both) else []
+    pairs = []
     order = np.argsort([len(s) for s in sets], kind="stable")
     sizes = np.array([len(sets[i]) for i in order])
     side = side[order]
@@ -126,10 +129,11 @@ def _link(sets: list[np.ndarray], side: np.ndarray, share: Fraction) -> np.ndarr
         if not runs:
             continue
         found = np.concatenate(runs)
-        found = found[root[posted[found]] != root[x]]
+        wanted = np.full(len(found), True) if every else root[posted[found]] != root[x]
+        found = found[wanted]
         y, at = np.unique(posted[found], return_index=True)  # where each first meets x
         i = np.repeat(np.arange(len(mine)), mine - begin[mine])
-        i = i[root[posted[np.concatenate(runs)]] != root[x]][at]
+        i = i[wanted][at]
         j = posted_at[found[at]]
         needed = -(-(sizes[x] + sizes[y]) * top // (top + bottom))
         keep = (sizes[y] >= least[x]) & (1 + np.minimum(sizes[x] - i - 1, sizes[y] - j - 1) >= needed)
@@ -140,15 +144,15 @@ def _link(sets: list[np.ndarray], side: np.ndarray, share: Fraction) -> np.ndarr
         y = y[_suffix_allows(own, bounds[y], bounds[y + 1], flat, needed)]
         marked[own] = True
         for k in y.tolist():
-            if root[k] != root[x]:
+            if every or root[k] != root[x]:
                 both = int(np.count_nonzero(marked[flat[bounds[k] : bounds[k + 1]]]))
                 if bottom * both >= top * (sizes[x] + sizes[k] - both):
-                    low, high = sorted((root[k], root[x]))
-                    root[root == high] = low
+                    pairs.append((int(order[x]), int(order[k])))
+                    if not every:
+                        low, high = sorted((root[k], root[x]))
+                        root[root == high] = low
         marked[own] = False
-    out = np.empty(len(sets), np.int64)
-    out[order] = order[root]
-    return out
+    return pairs
 
 
 def _prefix_ties(docs: DataFrame, classes: DataFrame, n: int, share: Fraction) -> DataFrame:
@@ -191,24 +195,10 @@ def _prefix_ties(docs: DataFrame, classes: DataFrame, n: int, share: Fraction) -
     )
 
 
-def near_duplicate_components(
-    docs: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
-    n: int = 3,
-    share: float | str | Fraction = "0.9",
-    block_ngrams: int = BLOCK_NGRAMS,
-) -> DataFrame:
-    """One row per document: (id, n_shingles, component_id).
-
-    Documents link when the Jaccard similarity of their sets of distinct word
-    ``n``-grams is at least ``share``; ``component_id`` is the smallest id
-    that links lead to. Texts of fewer than ``n`` words have their whole word
-    sequence as one n-gram. A null, empty or blank text has no n-grams and
-    links with nothing. Repeated rows give one row each, in one component. A
-    row with a null id belongs where documents with an equal set belong; if
-    there are none with an id, its component is null. ``block_ngrams`` bounds the n-grams that one task compares.
-    """
+def _linked_sets(
+    docs: DataFrame, id_col: str, text_col: str, n: int, share: float | str | Fraction, block_ngrams: int, every: bool
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every document's set, each distinct set's smallest id, and links (a, b) between the keys of similar sets."""
     spark = docs.sparkSession
     ship_package(spark)
     checkpoint_root(spark)
@@ -270,13 +260,13 @@ def near_duplicate_components(
         out: tuple[list[bytes], list[bytes]] = ([], [])
 
         def close() -> None:
-            if len(held) < 2:
+            # Sets of one block are compared where that block meets itself.
+            if len(held) < 2 or current[1] != current[2] and len({c for c, _ in held.values()}) < 2:
                 return
             keys = list(held)
-            root = _link([g for _, g in held.values()], np.array([c for c, _ in held.values()]), share)
-            for k in np.flatnonzero(root != np.arange(len(keys))).tolist():
-                out[0].append(keys[k])
-                out[1].append(keys[root[k]])
+            for a, b in _link([g for _, g in held.values()], np.array([c for c, _ in held.values()]), share, every):
+                out[0].append(keys[a])
+                out[1].append(keys[b])
 
         for batch in batches:
             columns = [batch.column(c).to_pylist() for c in range(6)]
@@ -291,6 +281,28 @@ def near_duplicate_components(
         yield pa.RecordBatch.from_arrays([pa.array(o, pa.binary()) for o in out], names=["a", "b"])
 
     links = spread.repartition("group", "i", "j").sortWithinPartitions("group", "i", "j").mapInArrow(verify, "a binary, b binary")
+    return members, classes, links
+
+
+def near_duplicate_components(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    n: int = 3,
+    share: float | str | Fraction = "0.9",
+    block_ngrams: int = BLOCK_NGRAMS,
+) -> DataFrame:
+    """One row per document: (id, n_shingles, component_id).
+
+    Documents link when the Jaccard similarity of their sets of distinct word
+    ``n``-grams is at least ``share``; ``component_id`` is the smallest id
+    that links lead to. Texts of fewer than ``n`` words have their whole word
+    sequence as one n-gram. A null, empty or blank text has no n-grams and
+    links with nothing. Repeated rows give one row each, in one component. A
+    row with a null id belongs where documents with an equal set belong; if
+    there are none with an id, its component is null. ``block_ngrams`` bounds the n-grams that one task compares.
+    """
+    members, classes, links = _linked_sets(docs, id_col, text_col, n, share, block_ngrams, every=False)
     linked = connected_components(links).select(F.col("node").alias("key"), F.col("component").alias("group"))
 
     ids = classes.select("key", F.col("_id").alias("low_id")).join(linked, "key", "left")
@@ -301,6 +313,28 @@ def near_duplicate_components(
     return found.union(blank).withColumnRenamed("_id", id_col)
 
 
+def near_duplicate_pairs(
+    docs: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    n: int = 3,
+    share: float | str | Fraction = "0.9",
+    block_ngrams: int = BLOCK_NGRAMS,
+) -> DataFrame:
+    """Every two documents that link as in ``near_duplicate_components``, once, as ids (a, b) with a < b.
+
+    Documents with equal sets are pairs too, so a group of copies gives as
+    many rows as it has pairs. Rows without an id are in no pair.
+    """
+    members, _, links = _linked_sets(docs, id_col, text_col, n, share, block_ngrams, every=True)
+    named = members.where("key IS NOT NULL AND _id IS NOT NULL").select("key", "_id").distinct()
+    left, right = (named.select(F.col("key").alias(side), F.col("_id").alias(f"_{side}")) for side in "ab")
+    similar = links.join(left, "a").join(right, "b")
+    equal = left.join(right, F.col("a") == F.col("b"))
+    pairs = similar.select("_a", "_b").where("_a != _b").union(equal.select("_a", "_b").where("_a < _b"))
+    return pairs.select(F.least("_a", "_b").alias("a"), F.greatest("_a", "_b").alias("b")).distinct()
+
+
 def document_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return near_duplicate_components(read_table(spark, tables_dir, "documents"), n=3, share="0.9")
