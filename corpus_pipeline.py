@@ -22,8 +22,13 @@ LEAST_CONFIDENCE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents without a letter and those whose language stays in doubt."""
+    """Drop documents without a letter and those whose language stays in doubt.
+
+    If no document has a language to learn from, every one with a letter stays.
+    """
     model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.rlike("text", F.lit(r"\p{L}")))
     found = identify_language(docs, model, keep=tuple(docs.columns), names=("_lang_pred", "_lang_score"))
     return found.where((F.col("_lang_pred") != UNDETERMINED) & (F.col("_lang_score") >= LEAST_CONFIDENCE)).select(*docs.columns)
 
