@@ -53,8 +53,12 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources have their target shares."""
-    copies = mix_documents(docs).where("copies > 0").select("doc_id", "copies")
-    repeated = docs.join(copies, docs["doc_id"].eqNullSafe(copies["doc_id"])).select(docs["*"], "copies")
+    # Rows are numbered and written, as ids can be missing or repeated.
+    folder = new_work_folder(spark, "mixing")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    copies = mix_documents(rows, keep=("_row",)).where("copies > 0").select("_row", "copies")
+    repeated = rows.join(copies, "_row")
     return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
 
 

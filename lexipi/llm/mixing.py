@@ -83,14 +83,16 @@ def sample_copies(docs: DataFrame, targets: DataFrame, order: Sequence[str], see
     )
 
 
-def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """One row per document: (id, source, size, source_size, target, copies).
+def mix_documents(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """One row per document: (id, source, size, the ``keep`` columns, source_size, target, copies).
 
     ``size`` counts words; a null or blank text has none. Documents without a
     source form one of their own. Repeated rows are sampled like any others.
     """
     words = F.coalesce(F.regexp_count(F.col(text_col), F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sized = docs.select(F.col(id_col).alias("_id"), F.col(source_col).cast("string").alias("source"), words.alias("size")).checkpoint()
+    sized = docs.select(F.col(id_col).alias("_id"), F.col(source_col).cast("string").alias("source"), words.alias("size"), *keep).checkpoint()
     targets = source_targets(sized)
     return sample_copies(sized, targets, ["_id"]).withColumnRenamed("_id", id_col)
 
