@@ -36,13 +36,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates, once.
 
-    Groups share eight tenths of their five-word shingles. Documents without
-    an id cannot be told apart and stay.
+    Groups share eight tenths of their five-word shingles. Documents are told
+    apart by id and text, so different texts under one id all count. Those
+    without an id come last in their group.
     """
-    groups = near_duplicate_components(docs, n=5, share="0.8")
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    named = docs.where("doc_id IS NOT NULL").join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.select(*docs.columns).union(docs.where("doc_id IS NULL"))
+    told = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")))
+    groups = near_duplicate_components(told, id_col="_row", n=5, share="0.8")
+    kept = groups.where("_row <=> component_id").select(F.col("_row").alias("_kept")).distinct()
+    return told.join(kept, F.col("_row").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
