@@ -27,19 +27,20 @@ from lexipi.tables import read_table
 FEATURE_BITS = 17
 LENGTHS = (1, 2, 3)
 UNDETERMINED = "und"
-_LETTER_CODES = 0x32000  # letters beyond are rare ideographs, kept as they are
+_TABLE_CODES = 0x32000  # beyond are only rare ideographs, flags and private characters
 _lower: list[np.ndarray] = []
 
 
+def _fold(code: int) -> int:
+    """A code point's lower-case letter, or a space if it is no letter."""
+    char = chr(code)
+    low = char.lower() if char.isalpha() else " "
+    return ord(low) if len(low) == 1 else code
+
+
 def _lower_table() -> np.ndarray:
-    """Each code point's lower-case letter, or a space if it is no letter."""
     if not _lower:
-        table = np.full(_LETTER_CODES, 32, np.uint32)
-        for code in range(_LETTER_CODES):
-            if (char := chr(code)).isalpha():
-                low = char.lower()
-                table[code] = ord(low) if len(low) == 1 else code
-        _lower.append(table)
+        _lower.append(np.array([_fold(code) for code in range(_TABLE_CODES)], np.uint32))
     return _lower[0]
 
 
@@ -47,8 +48,12 @@ def _letters(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
     """The folded code points of a block of texts, and each text's bounds in them."""
     points = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
     ends = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[bounds]
-    table = _lower_table()
-    return table[np.minimum(points, _LETTER_CODES - 1)], ends
+    folded = _lower_table()[np.minimum(points, _TABLE_CODES - 1)]
+    beyond = np.flatnonzero(points >= _TABLE_CODES)
+    if len(beyond):
+        codes, at = np.unique(points[beyond], return_inverse=True)
+        folded[beyond] = np.array([_fold(code) for code in codes.tolist()], np.uint32)[at]
+    return folded, ends
 
 
 def _features(letters: np.ndarray, n: int, bits: int) -> np.ndarray:
@@ -187,7 +192,8 @@ def train_language_model(
             )
 
     chosen = sample_per_class(named, "_id", "_lang", rows_per_language)
-    sample = named.join(chosen.select("_id").distinct(), "_id", "left_semi").select("_text", "_lang")
+    # At most that many ids for each language, so they are sent to the texts and not the texts to them.
+    sample = named.join(F.broadcast(chosen.select("_id").distinct()), "_id", "left_semi").select("_text", "_lang")
     got = sample.mapInArrow(features, "lang string, at binary, n binary").collect()
     got.sort(key=lambda r: (r["lang"], bytes(r["at"]), bytes(r["n"])))
     languages = sorted({r["lang"] for r in got})
@@ -218,17 +224,14 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     ship_package(spark)
     shared = spark.sparkContext.broadcast(model)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, shares = shared.value.predict(batch.column(0))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], pa.array(found, pa.string()), pa.array(shares, pa.float64())],
-                names=[*keep, *names],
-            )
+    def predict(texts: pa.Array) -> pa.Array:
+        found, shares = shared.value.predict(texts)
+        return pa.StructArray.from_arrays([pa.array(found, pa.string()), pa.array(shares, pa.float64())], names=["lang", "score"])
 
-    source = docs.select(F.col(text_col).cast("string").alias("_text"), *keep)
-    kinds = "".join(f"`{c}` {source.schema[i + 1].dataType.simpleString()}, " for i, c in enumerate(keep))
-    return source.mapInArrow(run, kinds + f"`{names[0]}` string, `{names[1]}` double")
+    # Called nondeterministic so that a filter on the result does not run it a second time.
+    guess = F.arrow_udf(predict, "lang string, score double").asNondeterministic()
+    found = docs.select(F.struct(*keep).alias("kept"), guess(F.col(text_col).cast("string")).alias("found"))
+    return found.select("kept.*", F.col("found.lang").alias(names[0]), F.col("found.score").alias(names[1]))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
