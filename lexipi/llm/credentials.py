@@ -22,6 +22,7 @@ ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
 HEXADECIMAL = r"(?<![0-9a-f])[0-9a-f]{32,}"
 CANDIDATE = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
 WINDOW = 20
+PIECE = 1000
 # Least entropy in bits of the best window, for hexadecimal digits, digits with letters of one case, letters and digits,
 # and all key characters. All but the last keep at least 97 % of random keys of 20 characters. Paths and names joined by
 # marks reach 3.8, so the last is higher.
@@ -56,37 +57,53 @@ def _matches(text: Column, pattern: str, kind: int) -> Column:
     return F.when(F.rlike(text, regex), found).otherwise(F.array().cast(_SPANS))
 
 
-def _plus_log(count: Column) -> Column:
-    """count * log2(count), 0 for 0."""
-    return F.when(count > 0, count * F.log2(count.cast("double"))).otherwise(0.0)
-
-
 def best_window_entropy(value: Column, window: int = WINDOW) -> Column:
     """The highest Shannon entropy, in bits a character, of any window of a string of key characters.
 
-    Strings shorter than the window have 0.
+    Strings shorter than the window have 0. The string is looked at in pieces,
+    each with the start of the next one, so that every window lies in a piece.
     """
+    pieces = F.regexp_extract_all(value, F.lit(f".{{1,{PIECE}}}"), F.lit(0))
+    ends = F.transform(F.slice(pieces, 2, F.greatest(F.size(pieces) - 1, F.lit(1))), lambda p: F.left(p, F.lit(window - 1)))
+    joined = F.zip_with(pieces, ends, lambda piece, end: F.concat(piece, F.coalesce(end, F.lit(""))))
+    return F.array_max(F.transform(joined, lambda piece: _piece_entropy(piece, window)))
+
+
+def _piece_entropy(value: Column, window: int) -> Column:
     letters = F.transform(F.split(value, ""), lambda c: F.instr(F.lit(_ALPHABET), c))
+    plus_log = F.array(*(F.lit(n * math.log2(n) if n else 0.0) for n in range(window + 2)))
+
+    # How often each letter stands in the window, as one character of a string, of which Spark can replace a single place.
+    def count(state: Column, letter: Column) -> Column:
+        return F.ascii(F.substring(state.counts, letter, 1)) - 32
+
+    def put(counts: Column, letter: Column, n: Column) -> Column:
+        return F.overlay(counts, F.char(n + 32), letter, F.lit(1))
 
     def step(state: Column, place: Column) -> Column:
         new = F.get(state.letters, place)
         old = F.when(place >= window, F.get(state.letters, place - window)).otherwise(0)
-        gained = F.when(new == old, 0.0).otherwise(
-            _plus_log(F.get(state.counts, new) + 1) - _plus_log(F.get(state.counts, new))
-            + F.when(old > 0, _plus_log(F.get(state.counts, old) - 1) - _plus_log(F.get(state.counts, old))).otherwise(0.0)
-        )
-        counts = F.transform(
-            state.counts, lambda n, i: (n + F.when(i == new, 1).otherwise(0) - F.when((i == old) & (old > 0), 1).otherwise(0)).cast("int")
+        return F.when(new == old, moved(state, place, state.counts, F.lit(0.0))).otherwise(
+            F.when(old > 0, moved(
+                state, place, put(put(state.counts, old, count(state, old) - 1), new, count(state, new) + 1),
+                gain(count(state, new)) - gain(count(state, old) - 1),
+            )).otherwise(moved(state, place, put(state.counts, new, count(state, new) + 1), gain(count(state, new))))
         )
+
+    def gain(before: Column) -> Column:
+        return F.get(plus_log, before + 1) - F.get(plus_log, before)
+
+    def moved(state: Column, place: Column, counts: Column, gained: Column) -> Column:
         total = state.total + gained
-        entropy = F.lit(math.log2(window)) - total / window
-        best = F.when(place >= window - 1, F.greatest(state.best, entropy)).otherwise(state.best)
-        return F.struct(state.letters.alias("letters"), counts.alias("counts"), total.alias("total"), best.alias("best"))
+        # The fewer repeats a full window has, the higher its entropy: log2(window) - total / window.
+        least = F.when(place >= window - 1, F.least(state.least, total)).otherwise(state.least)
+        return F.struct(state.letters.alias("letters"), counts.alias("counts"), total.alias("total"), least.alias("least"))
 
     first = F.struct(
-        letters.alias("letters"), F.array_repeat(F.lit(0), len(_ALPHABET) + 1).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best")
+        letters.alias("letters"), F.lit(" " * len(_ALPHABET)).alias("counts"), F.lit(0.0).alias("total"),
+        F.lit(window * math.log2(window)).alias("least"),
     )
-    return F.aggregate(F.sequence(F.lit(0), F.length(value) - 1), first, step, lambda s: s.best)
+    return F.aggregate(F.sequence(F.lit(0), F.length(value) - 1), first, step, lambda s: math.log2(window) - s.least / window)
 
 
 def _looks_random(value: Column, window: int) -> Column:
