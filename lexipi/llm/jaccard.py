@@ -39,6 +39,7 @@ from lexipi.tables import read_table
 # Posted n-grams for each one that a prefix needs: more make the prefixes rarer, and the shuffle larger.
 CHOICE = 2
 BLOCK_NGRAMS = 1 << 22
+ID_BITS = 1 << 26
 
 
 def _ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -195,6 +196,16 @@ def _prefix_ties(docs: DataFrame, classes: DataFrame, n: int, share: Fraction) -
     )
 
 
+def _id_bits(ids: DataFrame) -> np.ndarray:
+    """A bit table of fixed size with the bits of all ``_spot`` values set."""
+    spot = F.col("_spot") + 1  # Spark numbers the values of its bitmaps from one
+    parts = ids.groupBy(F.bitmap_bucket_number(spot).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(spot)).alias("bits"))
+    table = np.zeros((ID_BITS // 32768, 4096), np.uint8)
+    for part, bits in parts.toLocalIterator():
+        table[part - 1] = np.frombuffer(bits, np.uint8)
+    return table.ravel()
+
+
 def _linked_sets(
     docs: DataFrame, id_col: str, text_col: str, n: int, share: float | str | Fraction, block_ngrams: int, every: bool
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -231,24 +242,27 @@ def _linked_sets(
     cuts = grouped.groupBy("group").agg(F.ceil(F.sum("n_shingles") / F.lit(block_ngrams)).cast("int").alias("cuts"))
     grouped = grouped.join(cuts, "group").withColumn("cut", F.pmod(F.xxhash64("key"), F.col("cuts")).cast("int"))
 
+    # Most texts are in no group. A bit for each grouped id passes over them before anything is shuffled;
+    # the few that a shared bit lets through find no partner in the join.
+    spot = F.pmod(F.xxhash64("_id"), F.lit(ID_BITS)).alias("_spot")
+    wanted = spark.sparkContext.broadcast(_id_bits(grouped.select(spot)))
+
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The key check drops another text under the same id.
         for batch in batches:
-            kept, found = [], []
-            for i, (key, grams) in enumerate(zip(batch.column(1).to_pylist(), _ngram_sets(batch.column(0), n))):
-                if len(grams) and _set_key(grams) == key:
-                    kept.append(i)
-                    found.append(grams.tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c).take(pa.array(kept, pa.int64())) for c in range(1, 5)), pa.array(found, pa.binary())],
-                names=["key", "group", "cut", "cuts", "grams"],
-            )
+            spots = batch.column(2).to_numpy()
+            at = np.flatnonzero(wanted.value[spots >> 3] >> (spots & 7).astype(np.uint8) & 1)
+            for few in np.array_split(at, -(-len(at) // 1000) or 1):
+                held = batch.take(pa.array(few))
+                sets = [(i, grams) for i, grams in enumerate(_ngram_sets(held.column(1), n)) if len(grams)]
+                yield pa.RecordBatch.from_arrays(
+                    [held.column(0).take(pa.array([i for i, _ in sets], pa.int64())), pa.array([_set_key(g) for _, g in sets], pa.binary()),
+                     pa.array([g.tobytes() for _, g in sets], pa.binary())],
+                    names=["_id", "key", "grams"],
+                )
 
-    sets = (
-        docs.join(grouped, "_id")
-        .select("_text", "key", "group", "cut", "cuts")
-        .mapInArrow(gather, "key binary, group long, cut int, cuts int, grams binary")
-    )
+    # Joined by key too, as another text can stand under the same id.
+    found = docs.select("_id", "_text", spot).mapInArrow(gather, f"_id {id_type}, key binary, grams binary")
+    sets = found.join(grouped.hint("shuffle_hash"), ["_id", "key"]).select("key", "group", "cut", "cuts", "grams")
     other = F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))
     spread = sets.withColumn("other", other).select(
         "group", F.least("cut", "other").alias("i"), F.greatest("cut", "other").alias("j"), "cut", "key", "grams"
