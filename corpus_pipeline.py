@@ -7,7 +7,7 @@ executor costs one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexipi.llm.jaccard import near_duplicate_components
@@ -21,6 +21,11 @@ from lexipi.tables import read_table
 LEAST_CONFIDENCE = 0.5
 
 
+def _whole_rows(docs: DataFrame, *needed: Column | str) -> DataFrame:
+    """Each row as one column ``row``, beside those that a stage works on, so that no added name can clash with the table's."""
+    return docs.select(F.struct(*docs.columns).alias("row"), *needed)
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a letter and those whose language stays in doubt.
 
@@ -29,8 +34,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(F.rlike("text", F.lit(r"\p{L}")))
-    found = identify_language(docs, model, keep=tuple(docs.columns), names=("_lang_pred", "_lang_score"))
-    return found.where((F.col("_lang_pred") != UNDETERMINED) & (F.col("_lang_score") >= LEAST_CONFIDENCE)).select(*docs.columns)
+    found = identify_language(_whole_rows(docs, "text"), model, keep=("row",))
+    return found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_CONFIDENCE)).select("row.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -40,31 +45,37 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     apart by id and text, so different texts under one id all count. Those
     without an id come last in their group.
     """
-    told = docs.withColumn("_row", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text")))
-    groups = near_duplicate_components(told, id_col="_row", n=5, share="0.8")
-    kept = groups.where("_row <=> component_id").select(F.col("_row").alias("_kept")).distinct()
-    return told.join(kept, F.col("_row").eqNullSafe(F.col("_kept")), "left_semi").dropDuplicates(["_row"]).select(*docs.columns)
+    name = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id"), F.xxhash64("text").alias("text"))
+    told = _whole_rows(docs, "text", name.alias("name"))
+    groups = near_duplicate_components(told, id_col="name", n=5, share="0.8")
+    kept = groups.where("name <=> component_id").select("name").distinct()
+    return told.join(kept, "name", "left_semi").dropDuplicates(["name"]).select("row.*")
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Replace every secret in the texts by a mark."""
-    found = find_secrets(docs, keep=tuple(docs.columns)).withColumn("text", redact(F.col("text"), F.col("secrets")))
-    return found.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    """Replace every secret in the texts by a mark; null and empty texts stay as they are."""
+    found = find_secrets(_whole_rows(docs, "text"), keep=("row",))
+    clean = found.select("row", redact(F.col("row.text"), F.col("secrets")).alias("clean"))
+    new = {"text": F.col("clean"), "n_chars": F.length("clean").cast(docs.schema["n_chars"].dataType)}
+    return clean.select(*(new.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that sources have their target shares."""
+    """Repeat or leave out documents so that sources have their target shares.
+
+    Null and blank texts have no words, so they change no share; they are
+    taken or left as any others.
+    """
     # Rows are numbered and written, as ids can be missing or repeated.
     folder = new_work_folder(spark, "mixing")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(f"{folder}/rows")
+    _whole_rows(docs, F.monotonically_increasing_id().alias("number")).write.parquet(f"{folder}/rows")
     rows = spark.read.parquet(f"{folder}/rows")
-    copies = mix_documents(rows, keep=("_row",)).where("copies > 0").select("_row", "copies")
-    repeated = rows.join(copies, "_row")
-    return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    copies = mix_documents(rows.select("number", "row.text", "row.source"), id_col="number").where("copies > 0").select("number", "copies")
+    return rows.join(copies, "number").select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Where every piece of every document stands in the training sequences."""
+    """Where every piece of every document stands in the training sequences; a null text counts as empty."""
     return pack_documents(docs)
 
 
