@@ -23,6 +23,7 @@ from pyspark.sql.types import DateType, LongType, StringType, StructField, Struc
 
 from lexipi.operators.text import word_count
 from lexipi.plans.batches import counted_once
+from lexipi.plans.tallies import TALLY_MERGE_JOB_SQL, run_estimates
 
 
 def _committed_folders(spark: SparkSession, folder: str) -> list[str]:
@@ -207,6 +208,62 @@ class IncrementalBatchMerge(_Store):
         return True
 
 
+class IncrementalTallyMerge(_Store):
+    """Per-run estimates from map-task tally records, revised as records arrive.
+
+    Each pass takes the records written after the last pass. Of each task and
+    side, the lowest attempt seen by any pass counts, so one that arrives late
+    takes the place of the value counted before. Passes add to a log of such
+    values; only runs with new records are summed again from it.
+    """
+
+    commit_schema = StructType(
+        [
+            StructField("run", LongType()),
+            StructField("totals_path", StringType()),
+            StructField("values_path", StringType()),
+            StructField("high_water", TimestampNTZType()),
+        ]
+    )
+
+    def current(self) -> DataFrame:
+        """(run_id, n_inside, n_outside, estimate) after the last complete pass."""
+        last = self.last_commit()
+        if last is None:
+            return self.spark.createDataFrame([], "run_id long, n_inside long, n_outside long, estimate double")
+        return self.spark.read.parquet(last["totals_path"])
+
+    def write_totals(self, log: DataFrame, upto: dt.datetime) -> tuple[PendingRun, str]:
+        """First half of a pass: write the revised totals (not yet visible)."""
+        last = self.last_commit()
+        rows = log.where(F.col("written_ts") <= _local_time(upto))
+        if last is not None:
+            rows = rows.where(F.col("written_ts") > _local_time(last["high_water"]))
+        pending = self._next()
+        values_path = pending.totals_path.replace("/totals/", "/values/")
+        first = F.min(F.struct("attempt", "n")).alias("first")
+        rows.groupBy("run_id", "task_no", "is_inside").agg(first).select("run_id", "task_no", "is_inside", "first.*").write.parquet(values_path)
+        earlier = [r["values_path"] for r in self.commits().select("values_path").collect()]
+        touched = self.spark.read.parquet(values_path).select("run_id").distinct()
+        values = self.spark.read.parquet(*earlier, values_path).join(touched, "run_id", "left_semi")
+        kept = self.current().join(touched, "run_id", "left_anti")
+        kept.unionByName(run_estimates(values)).write.parquet(pending.totals_path)
+        return pending, values_path
+
+    def commit(self, pending: PendingRun, values_path: str, upto: dt.datetime) -> None:
+        """Second half of a pass: make its totals the current ones."""
+        rows = [(pending.run, pending.totals_path, values_path, upto)]
+        self.spark.createDataFrame(rows, self.commit_schema).coalesce(1).write.parquet(pending.commit_path)
+
+    def run(self, log: DataFrame, upto: dt.datetime) -> bool:
+        """Merge the records written up to ``upto``; returns whether there was a pass to do."""
+        last = self.last_commit()
+        if last is not None and upto <= last["high_water"]:
+            return False
+        self.commit(*self.write_totals(log, upto), upto)
+        return True
+
+
 def _cut_points(df: DataFrame, col: str, runs: int) -> list[dt.datetime]:
     bounds = df.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).collect()[0]
     if bounds["lo"] is None:
@@ -238,3 +295,18 @@ def incremental_batch_merge_job(spark: SparkSession, tables_dir: str, runs: int
     for upto in _cut_points(batches, "delivered_ts", runs):
         job.run(batches, upto)
     return job.current()
+
+
+def incremental_tally_merge_job(spark: SparkSession, tables_dir: str, runs: int = 6) -> DataFrame:
+    """Merge ``tally_log`` into a fresh store in ``runs`` passes; return the estimate of every run."""
+    from lexipi.session import new_work_folder
+    from lexipi.tables import read_table
+
+    log = read_table(spark, tables_dir, "tally_log")
+    job = IncrementalTallyMerge(spark, new_work_folder(spark, "incremental-tally-merge"))
+    for upto in _cut_points(log, "written_ts", runs):
+        job.run(log, upto)
+    return job.current().select("run_id", "n_inside", "n_outside", "estimate")
+
+
+TALLY_LOG_ESTIMATES_SQL = TALLY_MERGE_JOB_SQL.replace("task_tallies", "tally_log")

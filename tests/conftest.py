@@ -12,7 +12,7 @@ import pytest
 from lexipi.session import build_session
 
 TABLES = [
-    "text_lines", "stop_lists", "count_batches", "sample_ranges", "task_tallies", "dart_points",
+    "text_lines", "stop_lists", "count_batches", "sample_ranges", "task_tallies", "tally_log", "dart_points",
     "documents", "events", "embeddings",
 ]
 
@@ -69,9 +69,14 @@ def sql_rows(con, sql: str) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall()), key=_key)
 
 
+def _same(a, b) -> bool:
+    """Equal, or doubles that differ in the last digits, as sums and logarithms may."""
+    return a == b or isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=1e-12, abs_tol=1e-12)
+
+
 def assert_same_rows(df, con, sql: str):
     got = rows_of(df)
     want = sql_rows(con, sql)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
-        assert g == w, f"{g} != {w}"
+        assert len(g) == len(w) and all(map(_same, g, w)), f"{g} != {w}"

@@ -11,7 +11,8 @@ import pytest
 
 from lexipi.operators.text import word_count
 from lexipi.plans.batches import counted_once
-from lexipi.plans.incremental import IncrementalBatchMerge, IncrementalWordCount
+from lexipi.plans.incremental import IncrementalBatchMerge, IncrementalTallyMerge, IncrementalWordCount
+from lexipi.plans.tallies import run_estimates
 
 LINES = "line_id long, line string, arrived_ts timestamp_ntz"
 
@@ -60,6 +61,30 @@ def test_batch_merge_store_counts_each_batch_once(spark, scratch):
     assert got == want == {(d1, "x"): 5, (d1, "y"): 1, (d2, "x"): 5}
 
 
+TALLIES = "run_id long, task_no long, attempt int, is_inside boolean, n long, written_ts timestamp_ntz"
+
+
+def test_late_attempts_revise_runs_already_reported(spark, scratch):
+    t = [dt.datetime(2026, 1, 3, h) for h in range(6)]
+    rows = [
+        (1, 0, 1, True, 10, t[0]), (1, 0, 1, False, 5, t[0]), (1, 1, 0, True, 2**40, t[1]), (1, 1, 0, True, 2**40, t[1]),
+        (2, 0, 0, True, 0, t[1]),
+        (1, 0, 0, True, 4, t[3]),  # a lower attempt takes the place of the one counted
+        (1, 1, 1, True, 99, t[4]),  # a higher one changes nothing
+        (2, 0, 0, False, 0, t[5]),
+    ]
+    log = spark.createDataFrame(rows, TALLIES)
+    job = IncrementalTallyMerge(spark, os.path.join(scratch, "store"))
+    assert job.current().count() == 0
+    assert job.run(log, t[2])
+    assert {r.run_id: r.n_inside for r in job.current().collect()} == {1: 10 + 2**40, 2: 0}
+    job.write_totals(log, t[5])  # a pass that stops before its commit
+    assert job.run(log, t[3]) and job.run(log, t[5]) and not job.run(log, t[5])
+    got = {tuple(r) for r in job.current().select("run_id", "n_inside", "n_outside", "estimate").collect()}
+    assert got == {tuple(r) for r in run_estimates(log).collect()}
+    assert {r[:3] for r in got} == {(1, 4 + 2**40, 5), (2, 0, 0)}
+
+
 def test_a_day_still_arriving_waits(spark, scratch):
     df = lines(spark)
     job = IncrementalWordCount(spark, os.path.join(scratch, "store"))

@@ -11,7 +11,7 @@ import os
 import pytest
 
 from conftest import assert_same_rows, data_root, duck, rows_of, sql_rows
-from lexipi.plans import batches, file_jobs, incremental, points, sampling, shared, tallies, words
+from lexipi.plans import batches, file_jobs, incremental, points, sampling, shared, tallies, vocabulary, words
 
 CASES = {
     "documents_word_count": (shared.documents_word_count, shared.DOCUMENTS_WORD_COUNT_SQL),
@@ -62,6 +62,9 @@ CASES = {
     "tally_validation": (tallies.tally_validation, tallies.TALLY_VALIDATION_SQL),
     "sequencefile_sink": (tallies.sequencefile_sink, tallies.SEQUENCEFILE_SINK_SQL),
     "incremental_word_count_job": (incremental.incremental_word_count_job, words.WORD_COUNT_SQL),
+    "incremental_tally_merge_job": (incremental.incremental_tally_merge_job, incremental.TALLY_LOG_ESTIMATES_SQL),
+    "word_surge_job": (vocabulary.word_surge_job, vocabulary.WORD_SURGE_SQL),
+    "count_reconciliation_job": (vocabulary.count_reconciliation_job, vocabulary.COUNT_RECONCILIATION_SQL),
     "incremental_batch_merge_job": (incremental.incremental_batch_merge_job, batches.DAILY_WORD_COUNTS_SQL),
 }
 
