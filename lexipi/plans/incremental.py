@@ -49,7 +49,9 @@ class PendingRun:
     commit_path: str
 
 
-class _Store:
+class VersionedStore:
+    """A table kept in whole versions, of which the last committed one is current."""
+
     commit_schema: StructType
 
     def __init__(self, spark: SparkSession, store: str):
@@ -82,7 +84,7 @@ def _local_time(value: dt.datetime) -> Column:
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
-class IncrementalWordCount(_Store):
+class IncrementalWordCount(VersionedStore):
     """Word totals over text lines, merged one arrival day at a time.
 
     A batch is one calendar day of ``arrived_ts``. Each run counts the tokens
@@ -140,7 +142,7 @@ class IncrementalWordCount(_Store):
         return days
 
 
-class IncrementalBatchMerge(_Store):
+class IncrementalBatchMerge(VersionedStore):
     """Daily word totals from delivered count batches, upserted run by run.
 
     Each run takes the rows delivered after the last run's high-water mark
@@ -208,7 +210,7 @@ class IncrementalBatchMerge(_Store):
         return True
 
 
-class IncrementalTallyMerge(_Store):
+class IncrementalTallyMerge(VersionedStore):
     """Per-run estimates from map-task tally records, revised as records arrive.
 
     Each pass takes the records written after the last pass. Of each task and

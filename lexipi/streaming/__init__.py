@@ -1,8 +1,6 @@
 """Structured Streaming forms of the word-count and tally jobs.
 
-Each job reads a streaming DataFrame, keeps its running state in Spark's
-state store (restartable from ``checkpoint``) and writes every micro-batch
-exactly once to a batch log folder; the current result is read from that
-log. Replaying a micro-batch after a restart finds it already committed and
-writes nothing.
+Each job reads a streaming DataFrame, keeps its running values in Spark's
+state store (restartable from ``checkpoint``) and returns them as a table once
+everything available has been read.
 """

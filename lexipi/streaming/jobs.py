@@ -1,32 +1,29 @@
 """Streaming jobs: running word counts, windowed counts, tallies and estimates.
 
-Every job takes a streaming DataFrame, a folder for its output log and a
-checkpoint folder, processes everything available (``availableNow``) and
-returns the current result read from the log. Run it again with the same
-folders after a stop, or after more input has arrived, to continue where it
-left off.
+Every job takes a streaming DataFrame, an output folder and a checkpoint
+folder, processes everything available (``availableNow``) and returns the
+current result. Run it again with the same folders after a stop, or after more
+input has arrived, to continue where it left off.
+
+Running values live in Spark's state store alone. Once a stream has stopped,
+they are read from its checkpoint and written as a new table below the output
+folder, so no micro-batch writes results that a later one would replace.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from lexipi.functions.geometry import inside_circle
-from lexipi.operators.ranges import split_valid_ranges
+from lexipi.operators.points import with_halton
+from lexipi.operators.ranges import expand_ranges, split_valid_ranges
 from lexipi.operators.ranking import most_frequent, top_k_per_group
-from lexipi.operators.tallies import estimate_from_counts
-from lexipi.operators.text import tokenize
-from lexipi.plans.sampling import per_range_tallies
-from lexipi.session import new_work_folder
-from lexipi.streaming.sinks import BatchLog
-
-# A job folds its output log into a snapshot once this many new micro-batches
-# have been written since the last one, so reading the log stays bounded.
-COMPACT_AFTER = 64
+from lexipi.operators.tallies import estimate_from_counts, ratio_estimate
+from lexipi.operators.text import sum_by_key, tokenize
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -36,19 +33,31 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
+def _aggregate(groups: DataFrame, checkpoint: str) -> DataFrame:
+    """Run a streaming aggregate and return its state: ``key`` and ``value`` structs, one row per group.
+
+    ``value`` names each running value after its function, such as ``count``.
+    """
+    _run(groups.writeStream.outputMode("update").format("noop"), checkpoint)
+    return groups.sparkSession.read.format("statestore").load(checkpoint)
+
+
+def _stored(result: DataFrame, output: str) -> DataFrame:
+    """The result as a new table below ``output``, which a stream that goes on does not change."""
+    path = f"{output.rstrip('/')}/result-{uuid.uuid4().hex}"
+    result.write.parquet(path)
+    return result.sparkSession.read.parquet(path)
+
+
 def running_word_counts(lines: DataFrame, output: str, checkpoint: str, text: str = "line", by: Sequence[str] = ()) -> DataFrame:
     """Running count per (by..., word) over a stream of lines; no row is dropped as late.
 
-    The state store holds one count per distinct word and group; each
-    micro-batch writes the words it changed, and the result is the latest
-    count of every word. A null in a ``by`` column is a group of its own.
+    The state store holds one count per distinct word and group. A null in a
+    ``by`` column is a group of its own.
     """
     keys = [*by, "word"]
-    log = BatchLog(output, StructType([*(lines.schema[c] for c in by), StructField("word", StringType()), StructField("cnt", LongType())]))
-    counts = tokenize(lines, text=text, keep=list(by)).groupBy(*keys).agg(F.count(F.lit(1)).alias("cnt"))
-    _run(counts.writeStream.outputMode("update").foreachBatch(log.write), checkpoint)
-    log.compact(lines.sparkSession, keys, min_batches=COMPACT_AFTER)
-    return log.latest(lines.sparkSession, keys)
+    counts = _aggregate(tokenize(lines, text=text, keep=list(by)).groupBy(*keys).count(), checkpoint)
+    return _stored(counts.select(*(F.col("key")[k].alias(k) for k in keys), F.col("value.count").alias("cnt")), output)
 
 
 def running_top_words(
@@ -57,12 +66,9 @@ def running_top_words(
     """The ``k`` most frequent words of each group of a stream of lines, with ranks 1..k.
 
     All words stay counted, so one that enters the list late has its full
-    count. Each call writes the current list to a new table and returns it.
+    count.
     """
-    counts = running_word_counts(lines, output, checkpoint, text=text, by=[by])
-    table = new_work_folder(lines.sparkSession, "top-words")
-    top_k_per_group(counts, by=[by], k=k).write.parquet(table)
-    return lines.sparkSession.read.parquet(table)
+    return _stored(top_k_per_group(running_word_counts(lines, output, checkpoint, text=text, by=[by]), by=[by], k=k), output)
 
 
 def running_most_frequent(lines: DataFrame, output: str, checkpoint: str, text: str = "line") -> DataFrame:
@@ -70,11 +76,6 @@ def running_most_frequent(lines: DataFrame, output: str, checkpoint: str, text:
     return most_frequent(running_word_counts(lines, output, checkpoint, text))
 
 
-_WINDOW_COUNTS = StructType(
-    [StructField("window_start", TimestampNTZType()), StructField("word", StringType()), StructField("cnt", LongType())]
-)
-
-
 def windowed_word_counts(
     lines: DataFrame,
     output: str,
@@ -92,125 +93,71 @@ def windowed_word_counts(
     the stream runs, and its later lines are dropped. Spark drops late lines
     using the watermark of the previous micro-batch, so a line can still
     count in the micro-batch in which its window closes.
+
+    Spark's Parquet sink holds the closed windows, each written once, and the
+    state store the open ones; the result is both.
     """
-    log = BatchLog(output, _WINDOW_COUNTS)
+    spark, closed = lines.sparkSession, f"{output.rstrip('/')}/closed"
     # Watermarks need TIMESTAMP; with the session in UTC the cast keeps wall-clock values.
     timed = lines.withColumn("_event", F.col(event_time).cast("timestamp")).withWatermark("_event", watermark)
     tokens = tokenize(timed.select(F.window("_event", window).alias("w"), text), text=text, keep=["w"])
-    counts = tokens.groupBy("w", "word").agg(F.count(F.lit(1)).alias("cnt")).select(
-        F.col("w.start").cast("timestamp_ntz").alias("window_start"), "word", "cnt"
+    _run(tokens.groupBy("w", "word").count().writeStream.outputMode("append").format("parquet").option("path", closed), checkpoint)
+    kind = "w struct<start: timestamp, end: timestamp>, word string, count long"
+    is_open = spark.read.format("statestore").load(checkpoint).select("key.w", "key.word", "value.count")
+    both = spark.read.schema(kind).parquet(closed).union(is_open)
+    return _stored(both.select(F.col("w.start").cast("timestamp_ntz").alias("window_start"), "word", F.col("count").alias("cnt")), output)
+
+
+def _sides(state: DataFrame, by: str) -> DataFrame:
+    """(by, n_inside, n_outside) from counts by ``by`` and ``is_inside``; a null side counts as neither."""
+    n = F.col("value.count")
+    return state.groupBy(F.col("key")[by].alias(by)).agg(
+        F.sum(F.when(F.col("key.is_inside"), n).otherwise(0)).alias("n_inside"),
+        F.sum(F.when(~F.col("key.is_inside"), n).otherwise(0)).alias("n_outside"),
     )
-    _run(counts.writeStream.outputMode("update").foreachBatch(log.write), checkpoint)
-    log.compact(lines.sparkSession, ["window_start", "word"], min_batches=COMPACT_AFTER)
-    return log.latest(lines.sparkSession, ["window_start", "word"])
-
-
-_REGION = StructType(
-    [StructField("experiment", StringType()), StructField("n_inside", LongType()), StructField("n_outside", LongType())]
-)
 
 
 def running_region_tally(points: DataFrame, output: str, checkpoint: str, by: str = "experiment") -> DataFrame:
     """Running inside/outside tallies per group over a stream of points."""
-    log = BatchLog(output, StructType([StructField(by, StringType())] + _REGION.fields[1:]))
-    inside = inside_circle("x", "y")
-    tally = points.groupBy(by).agg(
-        F.count_if(F.coalesce(inside, F.lit(False))).cast("long").alias("n_inside"),
-        F.count_if(F.coalesce(~inside, F.lit(False))).cast("long").alias("n_outside"),
-    )
-    _run(tally.writeStream.outputMode("update").foreachBatch(log.write), checkpoint)
-    log.compact(points.sparkSession, [by], min_batches=COMPACT_AFTER)
-    return log.latest(points.sparkSession, [by])
-
-
-_TASK_RECORDS = StructType(
-    [
-        StructField("run_id", LongType()),
-        StructField("task_no", LongType()),
-        StructField("is_inside", BooleanType()),
-        StructField("n", LongType()),
-    ]
-)
+    placed = points.select(by, inside_circle("x", "y").alias("is_inside"))
+    return _stored(_sides(_aggregate(placed.groupBy(by, "is_inside").count(), checkpoint), by), output)
 
 
 def running_tally_estimate(tallies: DataFrame, output: str, checkpoint: str) -> DataFrame:
     """Per-run estimate over a stream of task tally records, lowest attempt counting.
 
     State holds the lowest attempt seen per (run, task, side); the result
-    adds the latest value of every record per run.
+    adds the value of every record per run.
     """
-    log = BatchLog(output, _TASK_RECORDS)
-    best = tallies.groupBy("run_id", F.col("task_no").cast("long").alias("task_no"), "is_inside").agg(
-        F.min(F.struct(F.col("attempt").alias("a"), F.col("n").alias("v"))).alias("_best")
-    )
-    records = best.select("run_id", "task_no", "is_inside", F.col("_best.v").alias("n"))
-    _run(records.writeStream.outputMode("update").foreachBatch(log.write), checkpoint)
-    log.compact(tallies.sparkSession, ["run_id", "task_no", "is_inside"], min_batches=COMPACT_AFTER)
-    current = log.latest(tallies.sparkSession, ["run_id", "task_no", "is_inside"])
-    per_run = current.groupBy("run_id").agg(
-        F.coalesce(F.sum(F.when(F.col("is_inside"), F.col("n"))), F.lit(0)).cast("long").alias("n_inside"),
-        F.coalesce(F.sum(F.when(~F.col("is_inside"), F.col("n"))), F.lit(0)).cast("long").alias("n_outside"),
-    )
-    return estimate_from_counts(per_run)
-
-
-_COUNTED_BATCH_WORDS = StructType(
-    [StructField("batch_id", LongType()), StructField("word", StringType()), StructField("cnt", LongType())]
-)
+    first = _aggregate(tallies.groupBy("run_id", "task_no", "is_inside").agg(F.min(F.struct("attempt", "n"))), checkpoint)
+    return _stored(ratio_estimate(first.select("key.run_id", "key.is_inside", "value.min.n"), by=["run_id"]), output)
 
 
 def batch_merge_totals(batches: DataFrame, output: str, checkpoint: str) -> DataFrame:
     """Word totals over a stream of delivered batches, each batch counting once.
 
-    A streaming aggregate keeps, per (batch_id, word), the count of the
-    earliest delivery (the largest cnt among that delivery's rows, should
-    it hold copies). Redeliveries leave it unchanged and an earlier delivery
-    replaces it. Spark combines rows of a key in every task before the
-    shuffle, so a batch or word that makes up much of the stream never
-    arrives whole in one task. Each micro-batch upserts its changed
-    (batch_id, word) values into the log; the totals add the current value
-    of every (batch_id, word) per word.
+    State keeps, per (batch_id, word), the count of the earliest delivery (the
+    largest cnt among that delivery's rows, should it hold copies).
+    Redeliveries leave it unchanged and an earlier delivery replaces it. Spark
+    combines rows of a key in every task before the shuffle, so a batch or word
+    that makes up much of the stream never arrives whole in one task.
     """
-    spark: SparkSession = batches.sparkSession
-    log = BatchLog(output, _COUNTED_BATCH_WORDS)
-    earliest = F.min(
-        F.struct(F.col("delivered_ts").alias("ts"), F.negative(F.col("cnt").cast("long")).alias("neg"))
-    ).alias("_best")
-    counted = batches.groupBy("batch_id", "word").agg(earliest).select(
-        "batch_id", "word", F.negative(F.col("_best.neg")).alias("cnt")
-    )
-    _run(counted.writeStream.outputMode("update").foreachBatch(log.write), checkpoint)
-    log.compact(spark, ["batch_id", "word"], min_batches=COMPACT_AFTER)
-    current = log.latest(spark, ["batch_id", "word"])
-    return current.groupBy("word").agg(F.sum("cnt").cast("long").alias("cnt"))
-
-
-_JOB_TALLY = StructType(
-    [StructField("job_id", LongType()), StructField("n_inside", LongType()), StructField("n_outside", LongType())]
-)
-_QUARANTINE = StructType(
-    [StructField("range_id", LongType()), StructField("job_id", LongType()), StructField("problem", StringType())]
-)
+    earliest = F.min(F.struct("delivered_ts", F.negative(F.col("cnt").cast("long")).alias("less")))
+    first = _aggregate(batches.groupBy("batch_id", "word").agg(earliest), checkpoint)
+    counted = first.select("key.word", F.negative(F.col("value.min.less")).alias("cnt"))
+    return _stored(sum_by_key(counted, ["word"]), output)
 
 
 def range_estimates(ranges: DataFrame, output: str, quarantine: str, checkpoint: str) -> DataFrame:
     """Per-job estimates over a stream of control ranges.
 
-    Each micro-batch quarantines invalid records, expands and tallies its
-    valid ranges as a batch job, and adds per-job tallies to the log.
+    One stream writes invalid records to the ``quarantine`` folder. The other
+    expands valid ranges and keeps each job's counts; a job whose valid ranges
+    are all empty is kept with zeros.
     """
-    tallies_log = BatchLog(output, _JOB_TALLY)
-    quarantine_log = BatchLog(quarantine, _QUARANTINE)
-
-    def write(df: DataFrame, batch_id: int) -> None:
-        valid, invalid = split_valid_ranges(df)
-        quarantine_log.write(invalid, batch_id)
-        per_job = per_range_tallies(valid).groupBy("job_id").agg(
-            F.sum("n_inside").cast("long").alias("n_inside"), F.sum("n_outside").cast("long").alias("n_outside")
-        )
-        tallies_log.write(per_job, batch_id)
-
-    _run(ranges.writeStream.foreachBatch(write), checkpoint)
-    spark: SparkSession = ranges.sparkSession
-    tallies_log.compact(spark, ["job_id"], summed=["n_inside", "n_outside"], min_batches=COMPACT_AFTER)
-    return estimate_from_counts(tallies_log.summed(spark, ["job_id"], ["n_inside", "n_outside"]))
+    valid, invalid = split_valid_ranges(ranges)
+    _run(invalid.writeStream.format("parquet").option("path", quarantine), f"{checkpoint}/quarantine")
+    points = with_halton(expand_ranges(valid, keep=["job_id"])).select("job_id", inside_circle("x", "y").alias("is_inside"))
+    jobs = valid.select("job_id", F.lit(None).cast("boolean").alias("is_inside"))
+    counts = _aggregate(points.union(jobs).groupBy("job_id", "is_inside").count(), f"{checkpoint}/tallies")
+    return _stored(estimate_from_counts(_sides(counts, "job_id")), output)

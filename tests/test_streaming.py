@@ -5,11 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql.types import LongType, StringType, StructField, StructType
-
 from lexipi.operators.text import word_count
 from lexipi.streaming import jobs
-from lexipi.streaming.sinks import BatchLog
 
 LINE_SCHEMA = "line_id long, line string, written_ts timestamp_ntz"
 
@@ -58,17 +55,6 @@ def test_top_words_per_group_after_a_restart(spark, scratch):
     assert {tuple(r) for r in second.select("source", "rnk", "word", "cnt").collect()} == {("s", 1, "b", 3), (None, 1, "x", 1)}
 
 
-def test_batch_log_writes_a_replayed_batch_once(spark, scratch):
-    log = BatchLog(os.path.join(scratch, "log"), StructType([StructField("k", StringType()), StructField("v", LongType())]))
-    df = spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long")
-    log.write(df, 0)
-    log.write(df, 0)
-    log.write(spark.createDataFrame([("a", 5)], "k string, v long"), 1)
-    assert len(log.committed_paths(spark)) == 2
-    assert dict(log.summed(spark, ["k"], "v").collect()) == {"a": 6, "b": 2}
-    assert dict(log.latest(spark, ["k"]).collect()) == {"a": 5, "b": 2}
-
-
 BATCH_SCHEMA = "batch_id long, source string, count_date date, word string, cnt long, delivered_ts timestamp_ntz"
 
 
@@ -147,25 +133,46 @@ def test_windowed_stream_drops_lines_of_closed_windows(spark, scratch):
     assert got[(at(5, 0), "g")] == 1 and got[(at(4, 0), "b")] == 1
 
 
-def test_compacted_log_reads_the_same_and_still_skips_replays(spark, scratch):
-    schema = StructType([StructField("k", StringType()), StructField("v", LongType())])
-    latest_log = BatchLog(os.path.join(scratch, "latest"), schema)
-    summed_log = BatchLog(os.path.join(scratch, "summed"), schema)
-    batches = [[("a", 1), ("b", 2)], [("a", 5)], [("c", 7), ("b", 1)]]
-    for i, rows in enumerate(batches):
-        for log in (latest_log, summed_log):
-            log.write(spark.createDataFrame(rows, "k string, v long"), i)
-    before = (dict(latest_log.latest(spark, ["k"]).collect()), dict(summed_log.summed(spark, ["k"], "v").collect()))
-    assert not latest_log.compact(spark, ["k"], min_batches=4)
-    assert latest_log.compact(spark, ["k"]) and summed_log.compact(spark, ["k"], summed="v")
-    assert not latest_log.compact(spark, ["k"])
-    after = (dict(latest_log.latest(spark, ["k"]).collect()), dict(summed_log.summed(spark, ["k"], "v").collect()))
-    assert after == before == ({"a": 5, "b": 1, "c": 7}, {"a": 6, "b": 3, "c": 7})
-    # A replayed batch that was folded into the snapshot is still skipped; a new one counts.
-    for log in (latest_log, summed_log):
-        log.write(spark.createDataFrame([("a", 100)], "k string, v long"), 1)
-        log.write(spark.createDataFrame([("a", 2)], "k string, v long"), 3)
-    assert dict(latest_log.latest(spark, ["k"]).collect()) == {"a": 2, "b": 1, "c": 7}
-    assert dict(summed_log.summed(spark, ["k"], "v").collect()) == {"a": 8, "b": 3, "c": 7}
-    # Readers see the snapshot (rows marked with the last batch folded in, 2) and batch 3 only.
-    assert {r[0] for r in summed_log.read(spark).select("_batch").distinct().collect()} == {2, 3}
+def run_twice(spark, scratch, job, schema_ddl, first, second):
+    """The job's rows after one slice, then after a restart with another slice, and after a restart without a new one."""
+    src, out, ckpt = (os.path.join(scratch, x) for x in ("src", "out", "ckpt"))
+    schema = spark.createDataFrame([], schema_ddl).schema
+    results = []
+    for i, rows in enumerate([first, second, None]):
+        if rows is not None:
+            write_slice(spark, src, i, rows, schema_ddl)
+        results.append({tuple(r) for r in job(stream(spark, src, schema), out, ckpt).collect()})
+    return results
+
+
+def test_region_tally_after_a_restart(spark, scratch):
+    first = [("a", 0.5, 0.5), ("a", 0.0, 0.0), (None, 0.5, None)]
+    second = [("a", 0.5, 1.0), (None, 0.1, float("nan"))]
+    got = run_twice(spark, scratch, jobs.running_region_tally, "experiment string, x double, y double", first, second)
+    assert got == [{("a", 1, 1), (None, 0, 0)}, {("a", 2, 1), (None, 0, 1)}, {("a", 2, 1), (None, 0, 1)}]
+
+
+def test_most_frequent_word_after_a_restart(spark, scratch):
+    got = run_twice(spark, scratch, jobs.running_most_frequent, "line string", [("b b a",)], [("a a",), ("",)])
+    assert got == [{("b", 2)}, {("a", 3)}, {("a", 3)}]
+
+
+def test_range_estimates_after_a_restart(spark, scratch):
+    def job(ranges, out, ckpt):
+        return jobs.range_estimates(ranges, out, os.path.join(scratch, "quarantine"), ckpt)
+
+    schema = "range_id long, job_id long, range_offset long, range_size long"
+    got = run_twice(spark, scratch, job, schema, [(1, 1, 0, 8), (2, 2, 5, 0), (3, 3, -1, 4)], [(4, 1, 0, 8), (5, 4, None, 1)])
+    assert got == [{(1, 7, 1, 3.5), (2, 0, 0, None)}, {(1, 14, 2, 3.5), (2, 0, 0, None)}, {(1, 14, 2, 3.5), (2, 0, 0, None)}]
+    quarantined = spark.read.parquet(os.path.join(scratch, "quarantine")).select("range_id").collect()
+    assert sorted(r.range_id for r in quarantined) == [3, 5]
+
+
+def test_windowed_counts_after_a_restart(spark, scratch):
+    at = [dt.datetime(2026, 1, 1, h, 30) for h in range(6)]
+    got = run_twice(
+        spark, scratch, jobs.windowed_word_counts, "line string, written_ts timestamp_ntz", [("a b", at[0]), ("a", at[4])], [("b b", at[4]), ("c", at[0])]
+    )
+    start = [t.replace(minute=0) for t in at]
+    assert got[0] == {(start[0], "a", 1), (start[0], "b", 1), (start[4], "a", 1)}
+    assert got[1] == got[2] == got[0] | {(start[4], "b", 2)}
