@@ -12,16 +12,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from lexipi.llm.tokens import encoder
+from lexipi.plans.incremental import VersionedStore
 from lexipi.session import ship_package
-from lexipi.streaming.sinks import BatchLog
 
 KEYS = ("source", "lang", "tokenizer")
-_SCHEMA = StructType([StructField(k, StringType()) for k in KEYS] + [StructField(n, LongType()) for n in ("documents", "tokens")])
+TOTALS = ("documents", "tokens")
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, text_col: str = "text", keep: tuple[str, ...] = ("doc_id", "source", "lang")) -> DataFrame:
@@ -39,14 +39,18 @@ def count_tokens(docs: DataFrame, tokenizer: str, text_col: str = "text", keep:
     return source.mapInArrow(run, kinds + "n_tokens long")
 
 
-class TokenTotals:
-    """Totals of documents and tokens by source, language and tokenizer version, stored in one folder."""
+class TokenTotals(VersionedStore):
+    """Totals of documents and tokens by source, language and tokenizer version, stored in one folder.
 
-    def __init__(self, path: str):
-        self._log = BatchLog(path, _SCHEMA)
+    Every batch adds its signed changes to the last totals, which are as few
+    as the groups, and is recorded with them. Before that record is written the
+    batch has no effect, so one that was stopped can be sent again.
+    """
 
-    def commit(self, changes: DataFrame, batch: int) -> None:
-        """Apply a batch of changes unless one of this number is committed already.
+    commit_schema = StructType([StructField("run", LongType()), StructField("totals_path", StringType()), StructField("batch", LongType())])
+
+    def commit(self, changes: DataFrame, batch: int) -> bool:
+        """Apply a batch of changes unless one of this number is committed already; returns whether it was applied.
 
         Columns: ``source``, ``lang``, ``tokenizer``, ``old_tokens`` (null for
         an insert) and ``new_tokens`` (null for a delete). A row with both is a
@@ -54,15 +58,19 @@ class TokenTotals:
         another source, language or tokenizer is a delete and an insert. Each
         row counts, repeated ones too. Null keys form groups of their own.
         """
+        if not self.commits().where(F.col("batch") == batch).isEmpty():
+            return False
         exists = F.col("new_tokens").isNotNull().cast("long") - F.col("old_tokens").isNotNull().cast("long")
         gained = F.coalesce("new_tokens", F.lit(0)) - F.coalesce("old_tokens", F.lit(0))
-        net = changes.groupBy(*KEYS).agg(F.sum(exists).alias("documents"), F.sum(gained).alias("tokens"))
-        self._log.write(net.where("documents != 0 OR tokens != 0"), batch)
-
-    def fold(self, spark: SparkSession) -> None:
-        """Sum all batches up in one snapshot, so that later reads stay short."""
-        self._log.compact(spark, KEYS, summed=["documents", "tokens"])
+        signed = changes.select(*KEYS, exists.alias("documents"), gained.cast("long").alias("tokens"))
+        pending = self._next()
+        self.read().union(signed).groupBy(*KEYS).agg(*(F.sum(n).alias(n) for n in TOTALS)).write.parquet(pending.totals_path)
+        self.spark.createDataFrame([(pending.run, pending.totals_path, batch)], self.commit_schema).coalesce(1).write.parquet(pending.commit_path)
+        return True
 
-    def read(self, spark: SparkSession) -> DataFrame:
+    def read(self) -> DataFrame:
         """Current totals; groups whose documents are all gone are left out."""
-        return self._log.summed(spark, KEYS, ["documents", "tokens"]).where("documents != 0 OR tokens != 0")
+        last = self.last_commit()
+        if last is None:
+            return self.spark.createDataFrame([], ", ".join([f"{k} string" for k in KEYS] + [f"{n} long" for n in TOTALS]))
+        return self.spark.read.parquet(last["totals_path"]).where("documents != 0 OR tokens != 0")
