@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexipi.functions.geometry import squared_distance as squared_distance_column
+from lexipi.operators.neighbours import nearest_neighbours
 from lexipi.operators.points import region_tally, within_radius
 from lexipi.operators.tallies import estimate_from_counts, ratio_estimate, tally_rows
 from lexipi.plans.halton_sql import estimate_sql
@@ -133,3 +134,19 @@ SELECT e.experiment, n_used, n_unused, n_empty,
 FROM e LEFT JOIN c ON e.experiment IS NOT DISTINCT FROM c.experiment
 GROUP BY e.experiment, n_used, n_unused, n_empty
 """
+
+
+def nearest_point_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each recorded point's nearest other point in its experiment: (point_id, neighbour_id, dist2).
+
+    Shows clumps, and measurements recorded twice at distance 0.
+    """
+    return nearest_neighbours(dart_points(spark, tables_dir))
+
+
+NEAREST_POINT_SQL = """
+WITH p AS (SELECT * FROM dart_points WHERE x BETWEEN 0 AND 1 AND y BETWEEN 0 AND 1)
+SELECT a.point_id, b.point_id AS neighbour_id, (a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y) AS dist2
+FROM p a LEFT JOIN p b ON a.experiment IS NOT DISTINCT FROM b.experiment AND a.point_id <> b.point_id
+QUALIFY row_number() OVER (PARTITION BY a.point_id ORDER BY dist2, neighbour_id) = 1
+"""

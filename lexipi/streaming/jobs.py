@@ -26,7 +26,8 @@ from lexipi.operators.tallies import estimate_from_counts, ratio_estimate
 from lexipi.operators.text import sum_by_key, tokenize
 
 
-def _run(writer, checkpoint: str) -> None:
+def run_stream(writer, checkpoint: str) -> None:
+    """Process everything available, then stop; errors of the stream are raised here."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -38,7 +39,7 @@ def _aggregate(groups: DataFrame, checkpoint: str) -> DataFrame:
 
     ``value`` names each running value after its function, such as ``count``.
     """
-    _run(groups.writeStream.outputMode("update").format("noop"), checkpoint)
+    run_stream(groups.writeStream.outputMode("update").format("noop"), checkpoint)
     return groups.sparkSession.read.format("statestore").load(checkpoint)
 
 
@@ -101,7 +102,7 @@ def windowed_word_counts(
     # Watermarks need TIMESTAMP; with the session in UTC the cast keeps wall-clock values.
     timed = lines.withColumn("_event", F.col(event_time).cast("timestamp")).withWatermark("_event", watermark)
     tokens = tokenize(timed.select(F.window("_event", window).alias("w"), text), text=text, keep=["w"])
-    _run(tokens.groupBy("w", "word").count().writeStream.outputMode("append").format("parquet").option("path", closed), checkpoint)
+    run_stream(tokens.groupBy("w", "word").count().writeStream.outputMode("append").format("parquet").option("path", closed), checkpoint)
     kind = "w struct<start: timestamp, end: timestamp>, word string, count long"
     is_open = spark.read.format("statestore").load(checkpoint).select("key.w", "key.word", "value.count")
     both = spark.read.schema(kind).parquet(closed).union(is_open)
@@ -156,7 +157,7 @@ def range_estimates(ranges: DataFrame, output: str, quarantine: str, checkpoint:
     are all empty is kept with zeros.
     """
     valid, invalid = split_valid_ranges(ranges)
-    _run(invalid.writeStream.format("parquet").option("path", quarantine), f"{checkpoint}/quarantine")
+    run_stream(invalid.writeStream.format("parquet").option("path", quarantine), f"{checkpoint}/quarantine")
     points = with_halton(expand_ranges(valid, keep=["job_id"])).select("job_id", inside_circle("x", "y").alias("is_inside"))
     jobs = valid.select("job_id", F.lit(None).cast("boolean").alias("is_inside"))
     counts = _aggregate(points.union(jobs).groupBy("job_id", "is_inside").count(), f"{checkpoint}/tallies")

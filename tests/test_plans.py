@@ -58,6 +58,7 @@ CASES = {
     "experiment_tally_rows": (points.experiment_tally_rows, points.TALLY_ROWS_SQL),
     "overall_estimate": (points.overall_estimate, points.RATIO_ESTIMATE_SQL),
     "point_area_estimate_by_experiment": (points.point_area_estimate_by_experiment, points.POINT_AREA_ESTIMATE_BY_EXPERIMENT_SQL),
+    "nearest_point_job": (points.nearest_point_job, points.NEAREST_POINT_SQL),
     "tally_merge_job": (tallies.tally_merge_job, tallies.TALLY_MERGE_JOB_SQL),
     "tally_validation": (tallies.tally_validation, tallies.TALLY_VALIDATION_SQL),
     "sequencefile_sink": (tallies.sequencefile_sink, tallies.SEQUENCEFILE_SINK_SQL),

@@ -8,6 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from lexipi.operators.neighbours import CROWDED, nearest_neighbours
 from lexipi.operators.points import region_tally, with_halton, with_squared_distance, within_radius
 from lexipi.operators.ranges import EXPAND_BLOCK, expand_ranges, range_coverage, split_valid_ranges
 from lexipi.operators.tallies import first_attempt_tallies, merge_tally_rows, ratio_estimate, tally_rows, tally_validation
@@ -183,3 +184,31 @@ def test_range_coverage_matches_brute_force(spark):
     for j, pairs in jobs.items():
         assert got[j] == _brute_coverage(pairs), j
     assert got[98][4] is True
+
+
+def _brute_neighbours(rows):
+    used = [(i, g, x, y) for i, g, x, y in rows if x is not None and y is not None and 0 <= x <= 1 and 0 <= y <= 1]
+    for i, g, x, y in used:
+        others = [((x - x2) * (x - x2) + (y - y2) * (y - y2), i2) for i2, g2, x2, y2 in used if g2 == g and i2 != i]
+        d, n = min(others, default=(None, None))
+        yield i, (n, d)
+
+
+def test_nearest_neighbours_match_brute_force(spark):
+    rng = random.Random(11)
+    rows = [("even", rng.random(), rng.random()) for _ in range(300)]
+    # Two tight clumps far apart and far from a lone point, so cells are cut finely and the search widens again.
+    rows += [("clumps", 0.25 + rng.random() * 2**-20, 0.25) for _ in range(3 * CROWDED)]
+    rows += [("clumps", 0.9, 0.9 + rng.random() * 2**-30) for _ in range(3 * CROWDED)] + [("clumps", 0.0, 1.0)]
+    rows += [("lattice", i / 8, j / 8) for i in range(9) for j in range(9)]
+    rows += [(None, 0.5, 0.5)] * 40 + [(None, 0.5, 0.25), ("alone", 1.0, 1.0), ("pair", 0.0, 0.0), ("pair", 1.0, 1.0)]
+    rows += [("even", float("nan"), 0.5), ("even", None, 0.5), ("even", 1.5, 0.5), ("unused", -0.1, 0.2), ("zeros", -0.0, 0.0), ("zeros", 0.0, -0.0)]
+    rng.shuffle(rows)
+    rows = [(i, *row) for i, row in enumerate(rows)]
+    df = spark.createDataFrame(rows, "point_id long, experiment string, x double, y double")
+    got = {r.point_id: (r.neighbour_id, r.dist2) for r in nearest_neighbours(df).collect()}
+    assert got == dict(_brute_neighbours(rows))
+
+
+def test_nearest_neighbours_of_no_points(spark):
+    assert nearest_neighbours(points(spark, [(None, 0.5)]).withColumn("experiment", F.lit("e"))).collect() == []

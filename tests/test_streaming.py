@@ -7,6 +7,7 @@ import os
 
 from lexipi.operators.text import word_count
 from lexipi.streaming import jobs
+from lexipi.streaming.alerts import missing_tally_alerts
 
 LINE_SCHEMA = "line_id long, line string, written_ts timestamp_ntz"
 
@@ -176,3 +177,33 @@ def test_windowed_counts_after_a_restart(spark, scratch):
     start = [t.replace(minute=0) for t in at]
     assert got[0] == {(start[0], "a", 1), (start[0], "b", 1), (start[4], "a", 1)}
     assert got[1] == got[2] == got[0] | {(start[4], "b", 2)}
+
+
+def test_alerts_for_missing_tallies_after_a_restart(spark, scratch):
+    schema_ddl = "run_id long, task_no int, attempt int, is_inside boolean, n long, written_ts timestamp_ntz"
+    start = dt.datetime(2026, 2, 1)
+
+    def record(run, task, is_inside, minutes, attempt=0):
+        return (run, task, attempt, is_inside, 0, start + dt.timedelta(minutes=minutes))
+
+    def passes(slices):
+        for i, rows in slices:
+            write_slice(spark, src, i, rows, schema_ddl)
+        alerts = missing_tally_alerts(stream(spark, src, spark.createDataFrame([], schema_ddl).schema), out, ckpt)
+        return sorted((r.run_id, r.task_no, r.is_inside, (r.deadline - start).total_seconds() / 60) for r in alerts.collect())
+
+    src, out, ckpt = (os.path.join(scratch, x) for x in ("src", "out", "ckpt"))
+    # Task 0 is complete, 1 lacks its outside record, 2 its inside record, and 3 completes at its deadline.
+    first = [record(1, 0, True, 0), record(1, 0, False, 1), record(1, 1, True, 2), record(1, 1, True, 2), record(1, 2, False, 50)]
+    assert passes([(0, first)]) == []
+    second = [record(1, 3, False, 55), record(1, 1, True, 61, attempt=1)]
+    assert passes([(1, second)]) == []
+    # Another task's record moves the time past the deadline of task 1.
+    assert passes([(2, [record(2, 0, True, 70)])]) == [(1, 1, False, 62)]
+    # Late records neither withdraw nor repeat an alert.
+    third = [record(1, 2, True, 111), record(1, 3, True, 115), record(1, 1, False, 120), record(2, 0, False, 125)]
+    late = [record(1, 1, True, 4000), record(1, 2, True, 4000), record(9, 9, True, 9000)]
+    want = [(1, 1, False, 62), (1, 2, True, 110)]
+    assert passes([(3, third)]) == want
+    assert passes([(4, late)]) == want
+    assert passes([]) == want
