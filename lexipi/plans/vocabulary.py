@@ -32,7 +32,9 @@ def spelling_variants(counts: DataFrame, least_count: int = 10, least_chars: int
     Words one replacement apart are equal once the character at that place is
     left out, and of two words one insertion apart the longer one becomes the
     other. So words are joined on hashes of what is left of them, not
-    compared in pairs, and only pairs that meet are measured.
+    compared in pairs, and only pairs that meet are measured. Both sides are
+    shuffled: a word has more keys than Spark's size estimate expects, so it
+    would send a large vocabulary to every executor.
     """
     def keys(word: Column, longer: int, whole: int) -> Column:
         places = F.sequence(F.lit(1), F.length(word))
@@ -45,7 +47,7 @@ def spelling_variants(counts: DataFrame, least_count: int = 10, least_chars: int
     variant = long_enough.select(F.col("word").alias("variant"), F.col("cnt").alias("variant_cnt"), keys(F.col("word"), -2, -1).alias("key"))
     first = (F.col("word_cnt") > F.col("variant_cnt")) | (F.col("word_cnt") == F.col("variant_cnt")) & (F.col("word") < F.col("variant"))
     return (
-        word.join(variant, "key").where(first & (F.levenshtein("word", "variant", 1) == 1))
+        word.join(variant.hint("merge"), "key").where(first & (F.levenshtein("word", "variant", 1) == 1))
         .select("word", "variant", "word_cnt", "variant_cnt")
     )
 

@@ -37,6 +37,13 @@ def test_words_one_edit_apart(spark):
     assert len(got) == len(set(got)) and set(got) == want and len(want) > 100
 
 
+def test_spelling_keys_are_not_broadcast(spark, scratch):
+    spark.range(20_000).selectExpr("concat('word', id) AS word", "id AS cnt").write.parquet(f"{scratch}/counts")
+    found = spelling_variants(spark.read.parquet(f"{scratch}/counts"))
+    assert found.count() > 0
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def phrases_by_hand(lines: dict[int, str], least: int) -> set[tuple[str, int, int]]:
     holding: dict[tuple, set] = defaultdict(set)
     for i, line in lines.items():
