@@ -207,3 +207,18 @@ def test_alerts_for_missing_tallies_after_a_restart(spark, scratch):
     assert passes([(3, third)]) == want
     assert passes([(4, late)]) == want
     assert passes([]) == want
+
+
+def test_state_has_no_more_parts_than_keep_the_cores_busy(spark, scratch):
+    src, out, ckpt = (os.path.join(scratch, d) for d in ("src", "out", "ckpt"))
+    write_slice(spark, src, 0, [("b b a",)], "line string")
+    earlier = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "100")
+    try:
+        got = jobs.running_word_counts(stream(spark, src, spark.createDataFrame([], "line string").schema), out, ckpt)
+        assert dict(got.collect()) == {"a": 1, "b": 2}
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "100"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", earlier)
+    parts = [d for d in os.listdir(f"{ckpt}/state/0") if d.isdigit()]
+    assert len(parts) == jobs.STATE_PARTS_PER_CORE * spark.sparkContext.defaultParallelism
