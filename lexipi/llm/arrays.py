@@ -21,18 +21,20 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _CODES = np.random.default_rng(20240229).integers(0, 1 << 64, 256, dtype=np.uint64)
 _LOWER_CODES = _CODES.copy()
 _LOWER_CODES[65:91] = _CODES[97:123]
-_powers: dict[int, np.ndarray] = {}
+# Positions are counted in steps of this many bytes, so that tables of powers stay small.
+_STEP_BITS = 16
+_STEP = 1 << _STEP_BITS
 
 
-def _power_table(base: int, n: int) -> np.ndarray:
-    """base**0 .. base**(n-1) modulo 2**64; the table grows with the longest block seen."""
-    table = _powers.get(base)
-    if table is None or len(table) < n:
-        table = np.full(max(n, BLOCK_BYTES + 1), base, np.uint64)
-        table[0] = 1
-        np.multiply.accumulate(table, out=table)
-        _powers[base] = table
-    return table[:n]
+def _powers(base: int, n: int) -> np.ndarray:
+    """base**0 .. base**(n-1) modulo 2**64."""
+    table = np.full(n, base % (1 << 64), np.uint64)
+    table[:1] = 1
+    return np.multiply.accumulate(table)
+
+
+_WITHIN = _powers(_BASE, _STEP)
+_WITHIN_INVERSE = _powers(_BASE_INVERSE, _STEP)
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -82,11 +84,22 @@ class Words:
 
 
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
-    """64-bit hashes of byte ranges: polynomials in the bytes, taken from one running sum over the block."""
+    """64-bit hashes of byte ranges: polynomials in the bytes, taken from one running sum over the block.
+
+    The sum is the only array as long as the block, as workers keep little memory for each task.
+    """
     sums = np.zeros(len(data) + 1, np.uint64)
     codes = _LOWER_CODES if lower else _CODES
-    np.cumsum(codes[data] * _power_table(_BASE, len(data)), out=sums[1:])
-    return mix((sums[end] - sums[start]) * _power_table(_BASE_INVERSE, len(data) + 1)[start])
+    steps = len(data) // _STEP + 1
+    for k, power in enumerate(_powers(pow(_BASE, _STEP, 1 << 64), steps)):
+        part = codes[data[k * _STEP : (k + 1) * _STEP]]
+        part *= _WITHIN[: len(part)]
+        part *= power
+        own = sums[k * _STEP + 1 : k * _STEP + 1 + len(part)]
+        np.cumsum(part, out=own)
+        own += sums[k * _STEP]
+    inverse = _powers(pow(_BASE_INVERSE, _STEP, 1 << 64), steps)[start >> _STEP_BITS] * _WITHIN_INVERSE[start & (_STEP - 1)]
+    return mix((sums[end] - sums[start]) * inverse)
 
 
 def words(data: np.ndarray, bounds: np.ndarray, lower: bool = False) -> Words:
