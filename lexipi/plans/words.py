@@ -28,6 +28,10 @@ from lexipi.tables import read_table
 
 DEFAULT_STOP_LIST = "default"
 
+# Bytes of text that one task counts by file, and the span of a file that stays together.
+PART_BYTES = 32 << 20
+SPAN_BYTES = 1 << 20
+
 
 def text_lines(spark: SparkSession, tables_dir: str, *columns: str, partitions: int | None = None) -> DataFrame:
     """The ``text_lines`` table, or only ``columns`` of it, dealt into ``partitions`` if given."""
@@ -73,9 +77,24 @@ GROUP BY word
 """
 
 
+def file_parts(lines: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """(file_path, line) in parts of about ``part_bytes`` of text, neighbouring lines of a file together.
+
+    Nearly every word is new to a part when words are counted by file, so a
+    task keeps about as many counts as it reads words. Parts of a fixed size
+    bound its memory however large the stored files and their row groups are,
+    and a large file is still counted by many tasks.
+    """
+    size = lines.agg(F.sum(F.octet_length("line"))).first()[0] or 0
+    parts = max(lines.sparkSession.sparkContext.defaultParallelism, -(-size // part_bytes))
+    span = F.floor(F.col("byte_offset") / F.lit(SPAN_BYTES))
+    return lines.select("file_path", "byte_offset", "line").repartition(parts, "file_path", span).select("file_path", "line")
+
+
 def word_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(file_path, word, cnt) per input file."""
-    return word_count(text_lines(spark, tables_dir, "file_path", "line"), text="line", by=["file_path"]).select("file_path", "word", "cnt")
+    lines = file_parts(text_lines(spark, tables_dir))
+    return word_count(lines, text="line", by=["file_path"]).select("file_path", "word", "cnt")
 
 
 WORD_COUNT_BY_FILE_SQL = r"""

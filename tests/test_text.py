@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lexipi.functions.tokens import parse_stop_config
 from lexipi.operators.ranking import most_frequent, rank_all, sort_by_key, top_k_per_group
 from lexipi.operators.text import drop_stopwords, sum_by_key, tokenize, word_count
+from lexipi.plans.words import file_parts
 
 LOREM = ["Lorem ipsum dolor sit amet,", "  sit\tamet  sit ", "", "lorem Lorem dolor, amet\famet", None]
 LOREM_COUNTS = {"Lorem": 2, "amet": 3, "amet,": 1, "dolor": 1, "dolor,": 1, "ipsum": 1, "lorem": 1, "sit": 3}
@@ -135,3 +136,13 @@ def test_null_words_are_counted_nowhere(spark):
     df = lines(spark, [None, None])
     assert word_count(df).count() == 0
     assert word_count(df).where(F.col("word").isNull()).count() == 0
+
+
+def test_lines_counted_by_file_come_in_parts_of_bounded_size(spark):
+    # One partition, as of a table stored as one large row group; one file holds half of the text.
+    rows = [("large" if i % 2 else f"small-{i % 97}", (i // 2) * 2_000, f"{i:07d}" + "x" * 1_993) for i in range(16_000)]
+    lines = spark.createDataFrame(rows, "file_path string, byte_offset long, line string").coalesce(1)
+    parts = file_parts(lines, part_bytes=1 << 20)
+    sizes = [n for (n,) in parts.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("line"))).select("sum(octet_length(line))").collect()]
+    assert len(sizes) > 8 and max(sizes) < 8 << 20 and sum(sizes) == 32_000_000
+    assert sorted(map(tuple, parts.collect())) == sorted((f, line) for f, _, line in rows)
