@@ -266,13 +266,13 @@ FROM s LEFT JOIN agg ON s.source IS NOT DISTINCT FROM agg.source
 def corpus_stats_per_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per file: rows, blank rows, tokens, distinct words and bytes (line plus newline).
 
-    One scan and one tokenizing pass. Each line becomes one row per token
+    One tokenizing pass over parts of bounded size. Each line becomes one row per token
     (or a single row without a word when it has none), and the line's own
     figures ride on its first row. Aggregating by (file, word) first gives
     the distinct words and spreads a large file over many tasks; the second
     aggregate by file then combines those rows before its shuffle.
     """
-    lines = text_lines(spark, tables_dir, "file_path", "line").select(
+    lines = file_parts(text_lines(spark, tables_dir)).select(
         "file_path", (F.octet_length("line") + F.lit(1)).alias("_bytes"), token_array("line").alias("_tokens")
     )
     exploded = lines.select(
